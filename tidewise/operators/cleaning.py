@@ -26,21 +26,24 @@ def fill_forward_backward(df: DataFrame, value: str = "sea_level", out: str = "f
     else the first present value of the key.  Adds no rows; present values stay.
 
     NaN counts as missing; the ``value`` column itself is returned unchanged.
-    Rows tied on ``order`` see each other's values (a range frame), so a missing
-    reading takes a value reported at the same time.  ``bucket`` (default: the
+    Rows tied on ``order`` see each other's values, so a missing reading takes a
+    value reported at the same time; among several, the largest.  ``bucket`` (default: the
     calendar day of the first order column) bounds the work per task.
     """
     order = list(order)
     bucket = bucket if bucket is not None else F.to_date(F.col(order[0]))
-    v = nan_to_null(value)
-    ordkey = F.struct(*[F.col(c) for c in order])
-    d = df.withColumn("_bucket", bucket)
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_ff", F.last(v, ignorenulls=True).over(in_bucket))
-    present_at = F.when(v.isNotNull(), ordkey)
+    d = df.withColumn("_bucket", bucket).withColumn("_v", nan_to_null(value))
+    v = F.col("_v")
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order)
+    # Rows tied on the order columns share one value (the largest present one),
+    # so the result does not depend on how ties happen to be sorted.
+    d = d.withColumn("_tv", F.max(v).over(in_bucket.rangeBetween(Window.currentRow, Window.currentRow)))
+    d = d.withColumn("_ff", F.last("_tv", ignorenulls=True).over(
+        in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+    present = v.isNotNull()
     buckets = d.groupBy(key, "_bucket").agg(
-        F.min_by(v, present_at).alias("_first"), F.max_by(v, present_at).alias("_last"))
+        F.min_by(v, F.when(present, F.struct(*[F.col(c) for c in order], -v))).alias("_first"),
+        F.max_by(v, F.when(present, F.struct(*[F.col(c) for c in order], v))).alias("_last"))
     across = Window.partitionBy(key).orderBy("_bucket")
     buckets = buckets.select(
         key, "_bucket",

@@ -9,6 +9,7 @@ from tidewise.operators import features as feat
 from tidewise.operators.cleaning import fill_forward_backward, fill_global_median
 from tidewise.operators.rollup import DAILY_COLUMNS, daily_rollup as rollup
 from tidewise.plans import inputs
+from tidewise.plans import sql_parts as S
 from tidewise.schemas import DAILY_FEATURE_COLUMNS
 from tidewise.session import run_folder
 
@@ -99,3 +100,75 @@ def fill_global_median_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_global_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidewise.operators.cleaning import fill_global_median_approx
     return fill_global_median_approx(fill_gaps_forward_backward(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+DAILY_ROLLUP_SQL = S.with_ctes(S.READINGS, S.DAILY) + "SELECT * FROM daily"
+
+RECENT_DAILY_ROLLUP_SQL = S.with_ctes(
+    S.READINGS.replace("tide_readings", "recent_readings"), S.DAILY) + "SELECT * FROM daily"
+
+COMBINED_DAILY_ROLLUP_SQL = S.with_ctes(S.ARCHIVE_LONG, S.READINGS, """
+both_sources AS (
+  SELECT obs_time, station_name, latitude, longitude, v FROM arch
+  UNION ALL SELECT obs_time, station_name, latitude, longitude, v FROM r)""",
+    S.daily_of("both_sources")) + "SELECT * FROM daily"
+
+SERIES_STATS_SQL = S.with_ctes(S.READINGS, S.DAILY) + """
+SELECT station_name, avg(value) AS st_mean, coalesce(stddev_samp(value), 0) AS st_std,
+       count(*) AS n_days, count(value) AS n_value_days
+FROM daily GROUP BY 1"""
+
+CALENDAR_SEASONAL_FEATURES_SQL = S.with_ctes(S.READINGS, S.DAILY, S.FEATURES) + """
+SELECT station_name, date, doy, month, weekday, doy_sin, doy_cos FROM features"""
+
+ANOMALY_SCORES_SQL = S.with_ctes(S.READINGS, S.DAILY, S.FEATURES) + """
+SELECT station_name, date, value, st_mean, st_std, value_anom FROM features"""
+
+ROLLING_WINDOW_STATS_SQL = S.with_ctes(S.READINGS, S.DAILY, S.FEATURES) + """
+SELECT station_name, date, value_3d_mean, value_7d_mean, value_14d_mean, value_3d_std,
+       value_14d_std, value_14d_max, value_14d_min, value_14d_range FROM features"""
+
+TREND_AND_LAGS_SQL = S.with_ctes(S.READINGS, S.DAILY, S.FEATURES) + """
+SELECT station_name, date, value_trend7, value_diff1, value_diff7 FROM features"""
+
+DAILY_FEATURES_SQL = S.with_ctes(S.READINGS, S.DAILY, S.FEATURES) + "SELECT * FROM features"
+
+FILLED_READINGS = """
+keyed AS (
+  SELECT *, CASE WHEN isnan(sea_level) THEN NULL ELSE sea_level END AS v
+  FROM tide_readings WHERE station_name IS NOT NULL
+),
+tied AS (SELECT *, max(v) OVER (PARTITION BY station_name, obs_time) AS tv FROM keyed),
+fwd AS (
+  SELECT *, last_value(tv IGNORE NULLS) OVER (PARTITION BY station_name ORDER BY obs_time
+           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ff,
+         first_value(tv IGNORE NULLS) OVER (PARTITION BY station_name ORDER BY obs_time
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS bf
+  FROM tied
+),
+filled AS (
+  SELECT obs_time, station_name, latitude, longitude, sea_level,
+         coalesce(v, ff, bf) AS filled_level FROM fwd
+)"""
+
+FILL_GAPS_FORWARD_BACKWARD_SQL = S.with_ctes(FILLED_READINGS) + "SELECT * FROM filled"
+
+FILL_GLOBAL_MEDIAN_SQL = S.with_ctes(FILLED_READINGS) + """
+SELECT obs_time, station_name, latitude, longitude, sea_level,
+       coalesce(filled_level, (SELECT median(filled_level) FROM filled)) AS filled_level
+FROM filled"""
+
+LOAD_ARCHIVE_HOURLY_SQL = S.with_ctes(S.ARCHIVE_LONG, """
+afwd AS (
+  SELECT *, last_value(v IGNORE NULLS) OVER (PARTITION BY station_name ORDER BY obs_time, file_id, pos
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ff,
+         first_value(v IGNORE NULLS) OVER (PARTITION BY station_name ORDER BY obs_time, file_id, pos
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS bf
+  FROM arch
+),
+afilled AS (SELECT *, coalesce(v, ff, bf) AS lvl FROM afwd)""") + """
+SELECT file_id, pos, obs_time, station_name, latitude, longitude,
+       coalesce(lvl, (SELECT median(lvl) FROM afilled)) AS sea_level
+FROM afilled"""

@@ -12,6 +12,7 @@ from tidewise.operators import windows as win
 from tidewise.operators.features import daily_features
 from tidewise.operators.rollup import daily_rollup
 from tidewise.plans import inputs
+from tidewise.plans import sql_parts as S
 from tidewise.session import cut_lineage, run_folder
 
 EXAMPLE_COLUMNS = ["station_name", "hist_start", "future_start", "features", "label"]
@@ -112,3 +113,55 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.class_weights(split_set(example_set(spark, data_dir)))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_EX = S.with_ctes(S.READINGS, S.DAILY, S.ENTRIES, S.RESOLVED, S.WINDOWS)
+
+SERIES_VOCABULARY_SQL = S.with_ctes(S.READINGS, S.DAILY) + """
+SELECT station_name, CAST(row_number() OVER (ORDER BY station_name) - 1 AS INTEGER) AS idx
+FROM (SELECT DISTINCT station_name FROM daily)"""
+
+SPLIT_EXAMPLES_SQL = _EX + "SELECT station_name, hist_start, future_start, label, is_val FROM split"
+
+SHORT_SERIES_REPORT_SQL = S.with_ctes(S.READINGS, S.DAILY) + """
+SELECT station_name, count(*) AS n_days, count(*) >= 21 AS kept,
+       CASE WHEN count(*) >= 21 THEN count(*) - 20 ELSE 0 END AS windows
+FROM daily GROUP BY 1"""
+
+FINITE_WINDOW_FILTER_SQL = _EX + """
+SELECT station_name, count(*) AS windows_formed, count(*) FILTER (WHERE NOT finite) AS windows_dropped,
+       count(*) FILTER (WHERE finite) AS windows_kept
+FROM windows GROUP BY 1"""
+
+EXAMPLE_COUNTS_BY_STATION_SQL = _EX + """
+SELECT station_name, count(*) AS examples, count(*) FILTER (WHERE label = 1) AS positives,
+       count(*) FILTER (WHERE label = 0) AS negatives,
+       count(*) FILTER (WHERE label = 1)::DOUBLE / count(*) AS pos_rate,
+       min(hist_start) AS first_hist_start, max(hist_start) AS last_hist_start
+FROM examples GROUP BY 1"""
+
+SPLIT_SUMMARY_SQL = _EX + """
+SELECT station_name, count(*) AS n, count(*) FILTER (WHERE NOT is_val) AS n_train,
+       count(*) FILTER (WHERE is_val) AS n_val,
+       max(future_start) FILTER (WHERE NOT is_val) AS last_train_future_start,
+       min(future_start) FILTER (WHERE is_val) AS first_val_future_start
+FROM split GROUP BY 1"""
+
+LABEL_PREVALENCE_BY_MONTH_SQL = _EX + """
+SELECT CAST(month(CAST(future_start AS DATE)) AS INTEGER) AS month, count(*) AS examples,
+       count(*) FILTER (WHERE label = 1) AS positives,
+       count(*) FILTER (WHERE label = 1)::DOUBLE / count(*) AS pos_rate
+FROM examples GROUP BY 1"""
+
+CLASS_BALANCE_SQL = _EX + """
+SELECT count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg,
+       count(*) AS n, count(*) FILTER (WHERE label = 1)::DOUBLE / greatest(1, count(*)) AS pos_rate
+FROM examples"""
+
+CLASS_WEIGHTS_SQL = _EX + """
+SELECT greatest(1, count(*) FILTER (WHERE NOT is_val AND label = 0))::DOUBLE
+         / greatest(1, count(*) FILTER (WHERE NOT is_val AND label = 1)) AS pos_weight_train,
+       greatest(1, count(*) FILTER (WHERE label = 0))::DOUBLE
+         / greatest(1, count(*) FILTER (WHERE label = 1)) AS pos_weight_full
+FROM split"""

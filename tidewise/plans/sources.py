@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewise.operators import reports
 from tidewise.plans import inputs
+from tidewise.plans import sql_parts as S
 from tidewise.session import run_folder, table_path
 from tidewise.sources import archive as arch
 from tidewise.sources import readings as rd
@@ -51,3 +52,73 @@ def unpivot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return arch.archive_coverage_report(inputs.archive_long(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+INGEST_READINGS_SQL = """
+SELECT obs_time, station_name, latitude, longitude,
+       CASE WHEN isnan(sea_level) THEN NULL ELSE sea_level END AS sea_level
+FROM tide_readings WHERE station_name IS NOT NULL AND obs_time IS NOT NULL"""
+
+QUARANTINE_INVALID_READINGS_SQL = """
+SELECT obs_time, station_name, latitude, longitude, sea_level,
+       CASE WHEN obs_time IS NULL THEN 'no_time' ELSE 'no_station' END AS reason
+FROM tide_readings WHERE station_name IS NULL OR obs_time IS NULL"""
+
+DUPLICATE_READINGS_REPORT_SQL = """
+WITH k AS (
+  SELECT *, CASE WHEN isnan(sea_level) THEN NULL ELSE sea_level END AS lvl
+  FROM tide_readings WHERE station_name IS NOT NULL)
+SELECT station_name, obs_time, count(*) AS rows, count(DISTINCT lvl) AS distinct_levels,
+       min(lvl) AS min_level, max(lvl) AS max_level,
+       count(*) - count(DISTINCT (obs_time, station_name, latitude, longitude, sea_level)) AS exact_repeats
+FROM k GROUP BY 1, 2 HAVING count(*) > 1"""
+
+DATA_COVERAGE_REPORT_SQL = """
+WITH k AS (
+  SELECT *, CASE WHEN isnan(sea_level) THEN NULL ELSE sea_level END AS lvl
+  FROM tide_readings WHERE station_name IS NOT NULL)
+SELECT station_name, min(obs_time) AS first_time, max(obs_time) AS last_time, count(*) AS rows,
+       count(lvl) AS present_values, count(*) - count(lvl) AS missing_values,
+       count(DISTINCT CAST(obs_time AS DATE)) AS days,
+       count(DISTINCT CAST(obs_time AS DATE)) FILTER (WHERE lvl IS NOT NULL) AS value_days,
+       count(*) - count(DISTINCT obs_time) AS repeated_times
+FROM k GROUP BY 1"""
+
+STATION_GAP_REPORT_SQL = """
+WITH d AS (
+  SELECT DISTINCT station_name, CAST(obs_time AS DATE) AS date
+  FROM tide_readings WHERE station_name IS NOT NULL),
+n AS (SELECT *, lead(date) OVER (PARTITION BY station_name ORDER BY date) AS nxt FROM d)
+SELECT station_name, date + 1 AS gap_start, nxt - 1 AS gap_end, CAST(nxt - date - 1 AS INTEGER) AS days
+FROM n WHERE nxt - date > 1"""
+
+STATION_RELOCATIONS_SQL = """
+SELECT station_name, latitude, longitude, min(obs_time) AS first_time, max(obs_time) AS last_time,
+       count(*) AS rows
+FROM tide_readings
+WHERE station_name IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+ARCHIVE_TIMESTAMPS_SQL = """
+SELECT file_id, t,
+       CASE WHEN isfinite(t) THEN TIMESTAMP '1970-01-01 00:00:00'
+            + to_days(CAST(floor(t) - 719529 AS INTEGER))
+            + to_microseconds(CAST(round_even((t - floor(t)) * 86400000000.0, 0) AS BIGINT)) END AS obs_time
+FROM archive_series"""
+
+UNPIVOT_ARCHIVE_SQL = S.with_ctes(S.ARCHIVE_LONG) + """
+SELECT file_id, pos, obs_time, station_name, latitude, longitude, v AS sea_level FROM arch"""
+
+ARCHIVE_COVERAGE_REPORT_SQL = S.with_ctes(S.ARCHIVE_LONG) + """
+, per AS (
+  SELECT file_id, pos, any_value(station_name) AS station_name, count(*) AS cells,
+         count(*) FILTER (WHERE v IS NULL) AS missing_cells,
+         min(obs_time) FILTER (WHERE v IS NOT NULL) AS first_time,
+         max(obs_time) FILTER (WHERE v IS NOT NULL) AS last_time
+  FROM arch GROUP BY 1, 2)
+SELECT p.file_id, p.pos, p.station_name, p.cells, p.missing_cells, p.first_time, p.last_time,
+       count(*) FILTER (WHERE a.v IS NULL AND (p.first_time IS NULL OR a.obs_time < p.first_time))
+         AS leading_missing
+FROM per p JOIN arch a ON p.file_id = a.file_id AND p.pos = a.pos
+GROUP BY 1, 2, 3, 4, 5, 6, 7"""
