@@ -19,6 +19,7 @@ from tidewise.operators.rollup import DAILY_COLUMNS, daily_rollup
 from tidewise.plans import daily as daily_jobs
 from tidewise.plans import forecaster as fc
 from tidewise.plans import inputs
+from tidewise.plans import sql_parts as S
 from tidewise.plans.examples import example_set, split_set
 from tidewise.session import run_folder
 
@@ -138,3 +139,24 @@ def bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     a = fc.score(loaded, spark, recent, index).withColumnRenamed("y_prob", "y_prob_loaded")
     b = fc.score(trained, spark, recent, index).withColumnRenamed("y_prob", "y_prob_memory")
     return a.join(b, "id").select("id", "y_prob_loaded", "y_prob_memory")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+SCORING_WINDOW_AVAILABILITY_SQL = S.with_ctes(
+    S.READINGS.replace("tide_readings", "recent_readings"), S.DAILY, """
+framed AS (
+  SELECT station_name, date,
+         lead(date, 6) OVER w AS window_end,
+         count(value) OVER (w ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING) AS valued
+  FROM daily WINDOW w AS (PARTITION BY station_name ORDER BY date)
+),
+known AS (SELECT DISTINCT station_name FROM daily)""") + """
+SELECT i.id, i.station_name, i.hist_start,
+       CASE WHEN k.station_name IS NULL THEN 'unknown_station'
+            WHEN f.date IS NULL THEN 'no_start_day'
+            WHEN f.window_end IS NULL THEN 'short' ELSE 'ok' END AS status,
+       CASE WHEN f.window_end IS NOT NULL THEN f.window_end END AS window_end,
+       CAST(CASE WHEN f.window_end IS NOT NULL THEN f.valued ELSE 0 END AS INTEGER) AS valued_days
+FROM scoring_index i
+LEFT JOIN known k ON i.station_name = k.station_name
+LEFT JOIN framed f ON i.station_name = f.station_name AND i.hist_start = f.date"""
