@@ -27,7 +27,8 @@ def normalize_station_keys(files: DataFrame) -> DataFrame:
 
 
 def _with_status(files: DataFrame) -> DataFrame:
-    names = name_list(files)
+    files = files.select("file_id", "file_name", name_list(files).alias("name_list"), "thresholds")
+    names = F.col("name_list")
     n_names = F.size(names)
     n_thr = F.size(F.col("thresholds"))
     status = (F.when(names.isNull() | (F.coalesce(n_names, F.lit(0)) == 0), F.lit("no_names"))
@@ -35,7 +36,7 @@ def _with_status(files: DataFrame) -> DataFrame:
               .when(n_names != n_thr, F.lit("length_mismatch"))
               .otherwise(F.lit("ok")))
     return files.select(
-        "file_id", "file_name", names.alias("name_list"), "thresholds",
+        "file_id", "file_name", "name_list", "thresholds",
         F.when(names.isNotNull(), n_names).cast("int").alias("n_names"),
         F.when(F.col("thresholds").isNotNull(), n_thr).cast("int").alias("n_thresholds"),
         status.alias("status"))
