@@ -167,3 +167,31 @@ def class_weights(split: DataFrame) -> DataFrame:
     return agg.select(w("nt", "pt").alias("pos_weight_train"), w("na", "pa").alias("pos_weight_full"))
 
 
+
+
+def hourly_completeness(readings: DataFrame) -> DataFrame:
+    """Per gauge and day: rows, distinct clock hours with rows and with a present value."""
+    present = nan_to_null("sea_level").isNotNull()
+    per_hour = (_keyed(readings)
+                .groupBy("station_name", F.to_date("obs_time").alias("date"),
+                         F.hour("obs_time").alias("hour"))
+                .agg(F.count("*").alias("rows"), F.max(present).alias("valued")))
+    return per_hour.groupBy("station_name", "date").agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.count("*").cast("int").alias("hours_with_rows"),
+        F.count_if(F.col("valued")).cast("int").alias("hours_with_value")) \
+        .withColumn("complete", F.col("hours_with_value") == 24)
+
+
+def source_overlap(archive_daily: DataFrame, feed_daily: DataFrame) -> DataFrame:
+    """Per gauge in both sources: valued days of each, shared valued days, mean feed - archive level."""
+    a = archive_daily.where(F.col("value").isNotNull()).select(
+        "station_name", "date", F.col("value").alias("a"))
+    f = feed_daily.where(F.col("value").isNotNull()).select(
+        "station_name", "date", F.col("value").alias("f"))
+    both = a.join(f, ["station_name", "date"], "full_outer")
+    return (both.groupBy("station_name").agg(
+        F.count("a").alias("archive_days"), F.count("f").alias("feed_days"),
+        F.count_if(F.col("a").isNotNull() & F.col("f").isNotNull()).alias("shared_days"),
+        F.avg(F.col("f") - F.col("a")).alias("mean_level_diff"))
+        .where((F.col("archive_days") > 0) & (F.col("feed_days") > 0)))

@@ -42,6 +42,19 @@ def station_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.station_relocations(inputs.tide_readings(spark, data_dir))
 
 
+def hourly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gauge and day, how many clock hours carry a reading and a value."""
+    return reports.hourly_completeness(inputs.tide_readings(spark, data_dir))
+
+
+def archive_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gauges in both the archive and the feed: valued days of each, shared days and the
+    mean feed-minus-archive daily level on them (a datum check before pooling)."""
+    from tidewise.operators.rollup import daily_rollup
+    return reports.source_overlap(daily_rollup(inputs.archive_long(spark, data_dir)),
+                                  daily_rollup(inputs.tide_readings(spark, data_dir)))
+
+
 def archive_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return arch.archive_timestamps(inputs.archive_series(spark, data_dir))
 
@@ -122,3 +135,25 @@ SELECT p.file_id, p.pos, p.station_name, p.cells, p.missing_cells, p.first_time,
          AS leading_missing
 FROM per p JOIN arch a ON p.file_id = a.file_id AND p.pos = a.pos
 GROUP BY 1, 2, 3, 4, 5, 6, 7"""
+
+HOURLY_COMPLETENESS_SQL = """
+WITH k AS (
+  SELECT station_name, CAST(obs_time AS DATE) AS date, hour(obs_time) AS hr,
+         NOT isnan(sea_level) AND sea_level IS NOT NULL AS valued
+  FROM tide_readings WHERE station_name IS NOT NULL)
+SELECT station_name, date, count(*) AS rows, CAST(count(DISTINCT hr) AS INTEGER) AS hours_with_rows,
+       CAST(count(DISTINCT hr) FILTER (WHERE valued) AS INTEGER) AS hours_with_value,
+       count(DISTINCT hr) FILTER (WHERE valued) = 24 AS complete
+FROM k GROUP BY 1, 2"""
+
+ARCHIVE_FEED_OVERLAP_SQL = S.with_ctes(S.ARCHIVE_LONG, S.daily_of("arch").replace("daily AS", "adaily AS"),
+                                       S.READINGS, S.DAILY) + """
+, a AS (SELECT station_name, date, value AS av FROM adaily WHERE value IS NOT NULL)
+, f AS (SELECT station_name, date, value AS fv FROM daily WHERE value IS NOT NULL)
+, both_sides AS (
+  SELECT coalesce(a.station_name, f.station_name) AS station_name, a.av, f.fv
+  FROM a FULL OUTER JOIN f ON a.station_name = f.station_name AND a.date = f.date)
+SELECT station_name, count(av) AS archive_days, count(fv) AS feed_days,
+       count(*) FILTER (WHERE av IS NOT NULL AND fv IS NOT NULL) AS shared_days,
+       avg(fv - av) AS mean_level_diff
+FROM both_sides GROUP BY 1 HAVING count(av) > 0 AND count(fv) > 0"""
