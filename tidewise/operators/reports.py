@@ -183,15 +183,28 @@ def hourly_completeness(readings: DataFrame) -> DataFrame:
         .withColumn("complete", F.col("hours_with_value") == 24)
 
 
-def source_overlap(archive_daily: DataFrame, feed_daily: DataFrame) -> DataFrame:
-    """Per gauge in both sources: valued days of each, shared valued days, mean feed - archive level."""
-    a = archive_daily.where(F.col("value").isNotNull()).select(
-        "station_name", "date", F.col("value").alias("a"))
-    f = feed_daily.where(F.col("value").isNotNull()).select(
-        "station_name", "date", F.col("value").alias("f"))
-    both = a.join(f, ["station_name", "date"], "full_outer")
-    return (both.groupBy("station_name").agg(
-        F.count("a").alias("archive_days"), F.count("f").alias("feed_days"),
-        F.count_if(F.col("a").isNotNull() & F.col("f").isNotNull()).alias("shared_days"),
-        F.avg(F.col("f") - F.col("a")).alias("mean_level_diff"))
-        .where((F.col("archive_days") > 0) & (F.col("feed_days") > 0)))
+def source_overlap(archive_daily: DataFrame, feed_daily: DataFrame, edge_days: int = 7) -> DataFrame:
+    """Per gauge in both sources: valued days of each, shared days, the last archive day and the
+    first feed day, and the step between the archive's last and the feed's first ``edge_days``
+    valued daily means (a datum check before pooling the sources)."""
+    def side(df, name, order):
+        valued = df.where(F.col("value").isNotNull()).select("station_name", "date", "value")
+        rn = F.row_number().over(Window.partitionBy("station_name").orderBy(order))
+        return valued.withColumn("_rn", rn).groupBy("station_name").agg(
+            F.count("*").alias(f"{name}_days"),
+            F.min("date").alias(f"{name}_first"), F.max("date").alias(f"{name}_last"),
+            F.avg(F.when(F.col("_rn") <= edge_days, F.col("value"))).alias(f"{name}_edge_mean"))
+
+    shared = (archive_daily.where(F.col("value").isNotNull()).select("station_name", "date")
+              .join(feed_daily.where(F.col("value").isNotNull()).select("station_name", "date"),
+                    ["station_name", "date"]).groupBy("station_name").agg(F.count("*").alias("shared")))
+    a = side(archive_daily, "archive", F.desc("date"))
+    f = side(feed_daily, "feed", F.asc("date"))
+    return (a.join(f, "station_name").join(shared, "station_name", "left")
+            .select("station_name", "archive_days", "feed_days",
+                    F.coalesce("shared", F.lit(0)).cast("long").alias("shared_days"),
+                    F.col("archive_last").alias("archive_last_day"),
+                    F.col("feed_first").alias("feed_first_day"),
+                    F.col("archive_edge_mean").alias("archive_tail_mean"),
+                    F.col("feed_edge_mean").alias("feed_head_mean"),
+                    (F.col("feed_edge_mean") - F.col("archive_edge_mean")).alias("boundary_jump")))

@@ -48,8 +48,8 @@ def hourly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gauges in both the archive and the feed: valued days of each, shared days and the
-    mean feed-minus-archive daily level on them (a datum check before pooling)."""
+    """Gauges in both the archive and the feed: valued days, shared days, boundary dates and
+    the step between the archive's last and the feed's first week of daily means."""
     from tidewise.operators.rollup import daily_rollup
     return reports.source_overlap(daily_rollup(inputs.archive_long(spark, data_dir)),
                                   daily_rollup(inputs.tide_readings(spark, data_dir)))
@@ -148,12 +148,22 @@ FROM k GROUP BY 1, 2"""
 
 ARCHIVE_FEED_OVERLAP_SQL = S.with_ctes(S.ARCHIVE_LONG, S.daily_of("arch").replace("daily AS", "adaily AS"),
                                        S.READINGS, S.DAILY) + """
-, a AS (SELECT station_name, date, value AS av FROM adaily WHERE value IS NOT NULL)
-, f AS (SELECT station_name, date, value AS fv FROM daily WHERE value IS NOT NULL)
-, both_sides AS (
-  SELECT coalesce(a.station_name, f.station_name) AS station_name, a.av, f.fv
-  FROM a FULL OUTER JOIN f ON a.station_name = f.station_name AND a.date = f.date)
-SELECT station_name, count(av) AS archive_days, count(fv) AS feed_days,
-       count(*) FILTER (WHERE av IS NOT NULL AND fv IS NOT NULL) AS shared_days,
-       avg(fv - av) AS mean_level_diff
-FROM both_sides GROUP BY 1 HAVING count(av) > 0 AND count(fv) > 0"""
+, a AS (
+  SELECT station_name, date, value,
+         row_number() OVER (PARTITION BY station_name ORDER BY date DESC) AS rn
+  FROM adaily WHERE value IS NOT NULL)
+, f AS (
+  SELECT station_name, date, value,
+         row_number() OVER (PARTITION BY station_name ORDER BY date ASC) AS rn
+  FROM daily WHERE value IS NOT NULL)
+, asum AS (SELECT station_name, count(*) AS archive_days, max(date) AS archive_last_day,
+                  avg(value) FILTER (WHERE rn <= 7) AS archive_tail_mean FROM a GROUP BY 1)
+, fsum AS (SELECT station_name, count(*) AS feed_days, min(date) AS feed_first_day,
+                  avg(value) FILTER (WHERE rn <= 7) AS feed_head_mean FROM f GROUP BY 1)
+, shared AS (SELECT a.station_name, count(*) AS n FROM a JOIN f
+             ON a.station_name = f.station_name AND a.date = f.date GROUP BY 1)
+SELECT x.station_name, x.archive_days, y.feed_days, coalesce(s.n, 0) AS shared_days,
+       x.archive_last_day, y.feed_first_day, x.archive_tail_mean, y.feed_head_mean,
+       y.feed_head_mean - x.archive_tail_mean AS boundary_jump
+FROM asum x JOIN fsum y ON x.station_name = y.station_name
+LEFT JOIN shared s ON x.station_name = s.station_name"""
