@@ -119,9 +119,9 @@ def test_missing_day_drops_windows(spark):
     feats = feat.daily_features(daily.withColumn("value_min", F.col("value"))
                                 .withColumn("value_std", F.lit(0.0))
                                 .withColumn("latitude", F.lit(1.0)).withColumn("longitude", F.lit(2.0)))
-    flags = daily.select("station_name", "date", F.lit(0).alias("exceeded"))
+    resolved = spark.createDataFrame([("a", 100.0)], "station_name string, thr_used double")
     vocab = spark.createDataFrame([("a", 0)], "station_name string, idx int")
-    w = win.example_windows(feats, flags, 1, vocab)
+    w = win.example_windows(feats, resolved, 1, vocab)
     assert w.count() == 10 and w.where("finite").count() == 8
     first = w.where("finite").orderBy("hist_start").first()
     assert len(first.features) == 20 * 7 + 4 + 1 and first.features[-1] == 1.0

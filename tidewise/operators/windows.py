@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewise.functions.columns import date_text
+from tidewise.operators.thresholds import exceeded
 from tidewise.schemas import PER_DAY_FEATURES, STATIC_FEATURES
 
 HIST_DAYS = 7
@@ -87,20 +88,22 @@ def horizon_windows(flagged: DataFrame, hist_days: int = HIST_DAYS,
                 date_text("future_date").alias("future_start"), F.col("label").cast("int")))
 
 
-def example_windows(features: DataFrame, flags: DataFrame, vocab_size: int,
+def example_windows(features: DataFrame, thresholds: DataFrame, vocab_size: int,
                     vocabulary: DataFrame, hist_days: int = HIST_DAYS,
                     future_days: int = FUTURE_DAYS) -> DataFrame:
     """All windows with a full horizon, before the finiteness filter.
 
-    ``features`` is the daily feature table; ``flags`` carries exceeded per
-    (station_name, date).  Columns: station_name, hist_start, future_start,
-    label, features (float array), finite (history all finite), hist_flags
-    (the history rows' flags, oldest first).
+    ``features`` is the daily feature table; ``thresholds`` has one thr_used per
+    station_name.  The daily flag is computed in place from value_max, so only
+    per-gauge tables are joined and the windows reuse the features' partitioning
+    by gauge.  Columns: station_name, hist_start, future_start, label, features
+    (float array), finite (history all finite), hist_flags (the history rows'
+    flags, oldest first).
     """
     w = _w()
     last = hist_days + future_days - 1
-    days = (features.join(flags.select("station_name", "date", "exceeded"),
-                          ["station_name", "date"], "left")
+    days = (features.join(thresholds.select("station_name", "thr_used"), "station_name", "left")
+            .withColumn("exceeded", exceeded())
             .join(vocabulary, "station_name", "left"))
     hist = F.flatten(F.collect_list(day_vector()).over(w.rowsBetween(0, hist_days - 1)))
     statics = F.array(*[F.col(c).cast("double") for c in STATIC_FEATURES])

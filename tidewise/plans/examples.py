@@ -33,7 +33,7 @@ def build_example_set(prepared: inputs.Prepared, hist_days: int = win.HIST_DAYS,
                       future_days: int = win.FUTURE_DAYS, require: bool = True) -> ExampleSet:
     """Cut windows from prepared daily rows; raise when none survives the filter."""
     vocab_size = prepared.vocabulary.count()
-    windows = cut_lineage(win.example_windows(prepared.features, prepared.flagged, vocab_size,
+    windows = cut_lineage(win.example_windows(prepared.features, prepared.resolved, vocab_size,
                                               prepared.vocabulary, hist_days, future_days))
     examples = windows.where(F.col("finite"))
     if require and examples.isEmpty():
