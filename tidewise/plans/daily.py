@@ -102,7 +102,7 @@ def approx_global_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_global_median_approx(fill_gaps_forward_backward(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results restated in SQL (DuckDB, tables registered as views under their names).
 
 DAILY_ROLLUP_SQL = S.with_ctes(S.READINGS, S.DAILY) + "SELECT * FROM daily"
 

@@ -102,7 +102,7 @@ def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                       ev.calibrate(F.col("y_prob"), bias).alias("y_prob_cal"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results restated in SQL (DuckDB, tables registered as views under their names).
 _SCORED = S.with_ctes(S.READINGS, S.DAILY, S.ENTRIES, S.RESOLVED, S.WINDOWS, S.GRID)
 
 _VAL_COUNTS = """

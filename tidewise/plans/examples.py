@@ -115,7 +115,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.class_weights(split_set(example_set(spark, data_dir)))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results restated in SQL (DuckDB, tables registered as views under their names).
 _EX = S.with_ctes(S.READINGS, S.DAILY, S.ENTRIES, S.RESOLVED, S.WINDOWS)
 
 SERIES_VOCABULARY_SQL = S.with_ctes(S.READINGS, S.DAILY) + """

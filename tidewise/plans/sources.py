@@ -67,7 +67,7 @@ def archive_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return arch.archive_coverage_report(inputs.archive_long(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results restated in SQL (DuckDB, tables registered as views under their names).
 INGEST_READINGS_SQL = """
 SELECT obs_time, station_name, latitude, longitude,
        CASE WHEN isnan(sea_level) THEN NULL ELSE sea_level END AS sea_level

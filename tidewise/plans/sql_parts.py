@@ -1,6 +1,6 @@
-"""Shared DuckDB CTE fragments for the reference SQL of the jobs.
+"""Shared DuckDB CTE fragments for the SQL restatements of the jobs.
 
-Each job module holds its reference SQL as a constant beside its code; the
+Each job module holds its SQL restatement as a constant beside its code; the
 SQL restates the job's result declaratively over the raw tables (registered
 as views under their table names), so tests can compare the two.
 """

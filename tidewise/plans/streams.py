@@ -45,7 +45,7 @@ def incremental_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.current_features(spark, state)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results restated in SQL (DuckDB, tables registered as views under their names).
 STREAMING_INGEST_READINGS_SQL = """
 SELECT obs_time, station_name, latitude, longitude,
        CASE WHEN isnan(sea_level) THEN NULL ELSE sea_level END AS sea_level

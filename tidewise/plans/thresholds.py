@@ -66,7 +66,7 @@ def threshold_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results restated in SQL (DuckDB, tables registered as views under their names).
 
 STATISTICAL_THRESHOLDS_SQL = S.with_ctes(S.READINGS, S.DAILY) + """
 SELECT station_name, avg(value) + 1.5 * stddev_samp(value) AS fallback FROM daily GROUP BY 1"""

@@ -141,7 +141,7 @@ def bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.join(b, "id").select("id", "y_prob_loaded", "y_prob_memory")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results restated in SQL (DuckDB, tables registered as views under their names).
 SCORING_WINDOW_AVAILABILITY_SQL = S.with_ctes(
     S.READINGS.replace("tide_readings", "recent_readings"), S.DAILY, """
 framed AS (
