@@ -81,13 +81,28 @@ def test_fit_is_deterministic(spark, trained):
     seed = gb.trial_seeds(42, 1)[0]
     a = gb.fit_trial(train, val, gb.trial_params(seed), seed, max_rounds=3)
     b = gb.fit_trial(train, val, gb.trial_params(seed), seed, max_rounds=3)
-    pa = [r.y_prob for r in gb.positive_probability(a.model, val, keep=["hist_start", "station_name"])
+    pa = [r.y_prob for r in a.probability(val, keep=["hist_start", "station_name"])
           .orderBy("station_name", "hist_start").collect()]
-    pb = [r.y_prob for r in gb.positive_probability(b.model, val, keep=["hist_start", "station_name"])
+    pb = [r.y_prob for r in b.probability(val, keep=["hist_start", "station_name"])
           .orderBy("station_name", "hist_start").collect()]
     assert pa == pb and a.best_iter == b.best_iter
 
 
+def test_prefix_trees_equal_a_shorter_fit(spark, trained):
+    run, _ = trained
+    examples = spark.read.parquet(f"{run.forecaster.bundle_dir}/examples")
+    train = gb.ml_frame(examples.where("not is_val"), 2.0).cache()
+    val = gb.ml_frame(examples.where("is_val")).cache()
+    params = gb.trial_params(5)
+    long = gb.classifier(params, 4, 5, 100).fit(train)
+    short = gb.classifier(params, 2, 5, 100).fit(train)
+    keys = ["station_name", "hist_start"]
+    a = {(r[0], r[1]): r.y_prob for r in gb.prefix_probability(long, val, 2, keep=keys).collect()}
+    b = {(r[0], r[1]): r.y_prob for r in gb.positive_probability(short, val, keep=keys).collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) < 1e-9 for k in a)
+
+
 def test_scoring_and_roundtrip(spark, trained):
     run, _ = trained
     recent = planted(spark, "2023-06-30 00:00:00", 40 * 24, 2)

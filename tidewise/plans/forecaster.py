@@ -141,7 +141,7 @@ def train(spark: SparkSession, readings: DataFrame, official: DataFrame | None,
     def run_trial(t: int) -> gb.TrialFit:
         fit = gb.fit_trial(train_ml, val_ml, gb.trial_params(seeds[t]), seeds[t], t,
                            config.max_rounds, config.patience, n_train)
-        scores = gb.positive_probability(fit.model, val_ml, keep=[*KEY_COLS, "label"])
+        scores = fit.probability(val_ml, keep=[*KEY_COLS, "label"])
         scores.write.mode("overwrite").parquet(f"{bundle_dir}/trial_scores/trial={t}")
         return fit
 

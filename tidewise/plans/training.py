@@ -65,7 +65,7 @@ def fit_single_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     val_ml = gb.ml_frame(split.where(F.col("is_val"))).cache()
     seed = gb.trial_seeds(cfg.seed, 1)[0]
     fit = gb.fit_trial(train_ml, val_ml, gb.trial_params(seed), seed, 0, cfg.max_rounds, cfg.patience)
-    return (gb.positive_probability(fit.model, val_ml, keep=["station_name", "hist_start", "label"])
+    return (fit.probability(val_ml, keep=["station_name", "hist_start", "label"])
             .withColumn("best_iter", F.lit(fit.best_iter).cast("int")))
 
 
