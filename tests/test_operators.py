@@ -244,3 +244,9 @@ def test_search_draws_in_range():
         p = gb.trial_params(seed)
         assert 3 <= p["max_depth"] <= 9 and 1 <= p["min_child_weight"] <= 30
         assert 0.65 <= p["subsample"] <= 1 and 0.01 <= p["eta"] <= 0.1 and 0 <= p["gamma"] <= 2
+
+
+def test_filter_short_series(spark):
+    daily = daily_rows(spark, [1.0] * 20, "a").unionByName(daily_rows(spark, [1.0] * 21, "b"))
+    kept = {r.station_name for r in win.filter_short_series(daily).select("station_name").distinct().collect()}
+    assert kept == {"b"}

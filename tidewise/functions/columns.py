@@ -81,6 +81,11 @@ def sigmoid(x: str | Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
 
+def day_bucket(ts: str | Column) -> Column:
+    """The calendar day of a timestamp."""
+    return F.to_date(col(ts))
+
+
 def date_text(d: str | Column) -> Column:
     """A date as yyyy-MM-dd text."""
     return F.date_format(col(d), "yyyy-MM-dd")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewise.functions.columns import nan_to_null
+from tidewise.functions.columns import day_bucket, nan_to_null
 
 DAILY_COLUMNS = ["station_name", "date", "value", "value_max", "value_min", "value_std",
                  "latitude", "longitude"]
@@ -27,7 +27,7 @@ def daily_rollup(readings: DataFrame, value: str = "sea_level") -> DataFrame:
     """
     v = nan_to_null(value)
     keyed = readings.where(F.col("station_name").isNotNull() & F.col("obs_time").isNotNull())
-    return (keyed.groupBy("station_name", F.to_date("obs_time").alias("date"))
+    return (keyed.groupBy("station_name", day_bucket("obs_time").alias("date"))
             .agg(F.avg(v).alias("value"), F.max(v).alias("value_max"), F.min(v).alias("value_min"),
                  F.coalesce(F.stddev_samp(v), F.lit(0.0)).alias("value_std"),
                  earliest_present("latitude").alias("latitude"),

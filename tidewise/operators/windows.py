@@ -33,6 +33,18 @@ def _w():
     return Window.partitionBy("station_name").orderBy("date")
 
 
+def order_by_series_time(df: DataFrame, time_col: str = "date") -> DataFrame:
+    """Final output order: by gauge, then time (windows never need it; they sort per gauge)."""
+    return df.orderBy("station_name", time_col)
+
+
+def filter_short_series(daily: DataFrame, hist_days: int = HIST_DAYS,
+                        future_days: int = FUTURE_DAYS) -> DataFrame:
+    """Daily rows of gauges with at least hist_days + future_days rows (a per-gauge count)."""
+    n = F.count("*").over(Window.partitionBy("station_name"))
+    return daily.withColumn("_n", n).where(F.col("_n") >= hist_days + future_days).drop("_n")
+
+
 def series_vocabulary(daily: DataFrame) -> DataFrame:
     """Distinct gauge names numbered from 0 in code-point order (binary string order).
 

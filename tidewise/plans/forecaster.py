@@ -23,6 +23,7 @@ import hashlib
 import json
 import logging
 import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tidewise import __version__
 from tidewise.operators import boosting as gb
 from tidewise.operators import evaluation as ev
 from tidewise.operators import features as feat
@@ -116,6 +118,7 @@ def _context_rows(daily: DataFrame, rows: int) -> DataFrame:
 def train(spark: SparkSession, readings: DataFrame, official: DataFrame | None, bundle_dir: str,
           config: SearchConfig = SearchConfig()) -> TrainingRun:
     """Run the whole recipe on hourly ``readings`` and write the bundle to ``bundle_dir``."""
+    started = time.time()
     prepared = inputs.prepare(readings, official)
     es = build_example_set(prepared, config.hist_days, config.future_days)
     split = split_set(es, config.val_frac).select(
@@ -127,7 +130,7 @@ def train(spark: SparkSession, readings: DataFrame, official: DataFrame | None,
     sizes = examples.agg(F.count_if(~F.col("is_val")).alias("train"),
                          F.count_if(F.col("is_val")).alias("val")).first().asDict()
     weights = reports.class_weights(examples).first().asDict()
-    log.info("examples: %s; split: %s", balance, sizes)
+    log.info("examples: %s; split: %s; built in %.1f s", balance, sizes, time.time() - started)
     spark.createDataFrame([{**balance, **{f"n_{k}": v for k, v in sizes.items()}, **weights}]) \
         .coalesce(1).write.mode("overwrite").json(f"{bundle_dir}/report")
 
@@ -145,8 +148,10 @@ def train(spark: SparkSession, readings: DataFrame, official: DataFrame | None,
         scores.write.mode("overwrite").parquet(f"{bundle_dir}/trial_scores/trial={t}")
         return fit
 
+    started = time.time()
     with ThreadPoolExecutor(max_workers=max(1, config.parallelism)) as pool:
         fits = list(pool.map(run_trial, range(config.trials)))
+    log.info("search: %d trials in %.1f s", config.trials, time.time() - started)
 
     scores = spark.read.parquet(f"{bundle_dir}/trial_scores")
     params_rows = [(f.trial, f.params, f.best_iter) for f in fits]
@@ -178,8 +183,10 @@ def train(spark: SparkSession, readings: DataFrame, official: DataFrame | None,
         model.write().overwrite().save(f"{bundle_dir}/models/rank_{rank}")
         return (rank, trial, rounds, seed, float(weights["pos_weight_full"])), model
 
+    started = time.time()
     with ThreadPoolExecutor(max_workers=max(1, min(config.parallelism, len(kept)))) as pool:
         refits = list(pool.map(refit, kept))
+    log.info("refits: %d models in %.1f s", len(kept), time.time() - started)
     spark.createDataFrame([r for r, _ in refits],
                           "rank int, trial int, rounds int, seed bigint, pos_weight double") \
         .write.mode("overwrite").parquet(f"{bundle_dir}/refits")
@@ -254,13 +261,14 @@ def trained_bundle(spark: SparkSession, source: str, data_dir: str, config: Sear
                    readings_fn) -> tuple[Forecaster, TrainingRun | None]:
     """The bundle of one (source, inputs, settings), trained once and reused afterwards.
 
-    The bundle folder under the checkpoint root is named by a hash of the input
-    files and the settings, so changed inputs or settings train a new bundle.
+    The bundle folder under the checkpoint root is named by a hash of the library
+    version, the input files and the settings, so a change to any of them trains
+    a new bundle.
     """
     tables = {"readings": ["tide_readings", "threshold_files"],
               "archive": ["archive_series", "archive_gauges", "threshold_files"]}[source]
     paths = [os.path.join(data_dir, f"{t}.parquet") for t in tables]
-    key = hashlib.sha1(json.dumps([source, _input_fingerprint(paths), asdict(config)],
+    key = hashlib.sha1(json.dumps([__version__, source, _input_fingerprint(paths), asdict(config)],
                                   default=str).encode()).hexdigest()[:16]
     bundle_dir = f"{checkpoint_root(spark).rstrip('/')}/bundles/{source}-{key}"
     if bundle_dir in _TRAINED:
