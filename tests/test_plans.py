@@ -59,3 +59,32 @@ def test_calibration_keeps_order(spark, rows):
     pairs = sorted(zip([p for _, p in rows], cal))
     assert all(c1 <= c2 for (_, c1), (_, c2) in zip(pairs, pairs[1:]))
     assert all(0 < c < 1 for c in cal)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.integers(0, 45), min_size=1, max_size=4))
+def test_window_count_and_split_laws(spark, sizes):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tidewise.operators import windows as win
+    rows = [(f"g{i}", dt.date(2024, 1, 1) + dt.timedelta(days=2 * d), 1.0, 1.0)
+            for i, n in enumerate(sizes) for d in range(n)]
+    if not rows:
+        return
+    daily = spark.createDataFrame(rows, "station_name string, date date, value double, value_max double")
+    flagged = daily.withColumn("exceeded", F.lit(0))
+    windows = win.horizon_windows(flagged)
+    counts = {r.station_name: r["count"] for r in windows.groupBy("station_name").count().collect()}
+    for i, n in enumerate(sizes):
+        assert counts.get(f"g{i}", 0) == max(0, n - 20)
+    split = win.split_examples(windows)
+    for i, n in enumerate(sizes):
+        part = split.where(F.col("station_name") == f"g{i}")
+        m = max(0, n - 20)
+        n_val = part.where("is_val").count()
+        assert n_val == (0 if m < 10 else m - int((1.0 - 0.15) * m // 1))
+        if n_val:
+            assert (part.where("not is_val").agg(F.max("future_start")).first()[0]
+                    < part.where("is_val").agg(F.min("future_start")).first()[0])
