@@ -56,11 +56,17 @@ def series_vocabulary(daily: DataFrame) -> DataFrame:
 
 
 def one_hot_column(idx: F.Column, size: int) -> F.Column:
-    """Float indicator array of length ``size`` with 1 at ``idx``; all zeros when idx is NULL."""
+    """Float indicator array of length ``size`` with 1 at ``idx``; all zeros when idx is NULL.
+
+    Built from repeated zeros around a single one, so no per-slot lambda runs.
+    """
+    zero, one = F.lit(0.0).cast("float"), F.lit(1.0).cast("float")
     if size == 0:
         return F.array().cast("array<float>")
-    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                       lambda i: F.when(i == idx, F.lit(1.0)).otherwise(F.lit(0.0)).cast("float"))
+    hit = F.concat(F.array_repeat(zero, idx), F.array(one),
+                   F.array_repeat(zero, F.lit(size - 1) - idx))
+    inside = idx.isNotNull() & (idx >= 0) & (idx < size)
+    return F.when(inside, hit).otherwise(F.array_repeat(zero, size))
 
 
 def station_one_hot(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -70,8 +76,17 @@ def station_one_hot(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
             .select("station_name", one_hot_column(F.col("idx"), size).alias("one_hot")))
 
 
-def day_vector() -> F.Column:
-    return F.array(*[F.col(c).cast("double") for c in PER_DAY_FEATURES])
+def day_vector(kind: str = "double") -> F.Column:
+    return F.array(*[F.col(c).cast(kind) for c in PER_DAY_FEATURES])
+
+
+def day_is_finite() -> F.Column:
+    """All twenty per-day inputs are present and finite once cast to float."""
+    checks = [F.col(c).cast("float") for c in PER_DAY_FEATURES]
+    ok = F.lit(True)
+    for x in checks:
+        ok = ok & x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")).cast("float"))
+    return F.coalesce(ok, F.lit(False))
 
 
 def history_blocks(features: DataFrame, hist_days: int = HIST_DAYS) -> DataFrame:
@@ -117,28 +132,24 @@ def example_windows(features: DataFrame, thresholds: DataFrame, vocab_size: int,
     days = (features.join(thresholds.select("station_name", "thr_used"), "station_name", "left")
             .withColumn("exceeded", exceeded())
             .join(vocabulary, "station_name", "left"))
-    hist = F.flatten(F.collect_list(day_vector()).over(w.rowsBetween(0, hist_days - 1)))
-    statics = F.array(*[F.col(c).cast("double") for c in STATIC_FEATURES])
+    frame = w.rowsBetween(0, hist_days - 1)
+    hist = F.flatten(F.collect_list(day_vector("float")).over(frame))
+    finite = F.min(day_is_finite().cast("int")).over(frame) == 1
+    statics = F.array(*[F.col(c).cast("float") for c in STATIC_FEATURES])
     framed = days.select(
         "station_name", "date",
         F.lead("date", hist_days).over(w).alias("future_date"),
         F.lead("date", last).over(w).alias("_last"),
         F.max("exceeded").over(w.rowsBetween(hist_days, last)).alias("label"),
-        F.collect_list(F.coalesce("exceeded", F.lit(0))).over(
-            w.rowsBetween(0, hist_days - 1)).alias("hist_flags"),
-        hist.alias("_hist"), statics.alias("_static"), "idx",
+        F.collect_list(F.coalesce("exceeded", F.lit(0))).over(frame).alias("hist_flags"),
+        hist.alias("_hist"), finite.alias("finite"), statics.alias("_static"), "idx",
     ).where(F.col("_last").isNotNull())
-    hist_f = F.transform(F.col("_hist"), lambda x: x.cast("float"))
-    finite = F.forall(F.col("_hist_f"), lambda x: x.isNotNull() & ~F.isnan(x)
-                      & (F.abs(x) != F.lit(float("inf")).cast("float")))
-    return (framed.withColumn("_hist_f", hist_f)
-            .select("station_name", date_text("date").alias("hist_start"),
-                    date_text("future_date").alias("future_start"),
-                    F.col("label").cast("int").alias("label"),
-                    F.concat(F.col("_hist_f"),
-                             F.transform(F.col("_static"), lambda x: x.cast("float")),
-                             one_hot_column(F.col("idx"), vocab_size)).alias("features"),
-                    finite.alias("finite"), "hist_flags"))
+    return framed.select("station_name", date_text("date").alias("hist_start"),
+                         date_text("future_date").alias("future_start"),
+                         F.col("label").cast("int").alias("label"),
+                         F.concat(F.col("_hist"), F.col("_static"),
+                                  one_hot_column(F.col("idx"), vocab_size)).alias("features"),
+                         "finite", "hist_flags")
 
 
 def split_examples(examples: DataFrame, val_frac: float = VAL_FRAC,

@@ -13,6 +13,7 @@ from tidewise.operators.features import daily_features
 from tidewise.operators.rollup import daily_rollup
 from tidewise.plans import inputs
 from tidewise.plans import sql_parts as S
+from tidewise.schemas import PER_DAY_FEATURES
 from tidewise.session import cut_lineage, run_folder
 
 EXAMPLE_COLUMNS = ["station_name", "hist_start", "future_start", "features", "label"]
@@ -165,3 +166,51 @@ SELECT greatest(1, count(*) FILTER (WHERE NOT is_val AND label = 0))::DOUBLE
        greatest(1, count(*) FILTER (WHERE label = 0))::DOUBLE
          / greatest(1, count(*) FILTER (WHERE label = 1)) AS pos_weight_full
 FROM split"""
+
+_DAY_FLOATS = "[" + ", ".join(f"{c}::FLOAT" for c in PER_DAY_FEATURES) + "]"
+_DAY_DOUBLES = "[" + ", ".join(f"{c}::DOUBLE" for c in PER_DAY_FEATURES) + "]"
+
+HISTORY_WINDOWS_SQL = S.with_ctes(S.READINGS, S.DAILY, S.FEATURES) + f"""
+, blocks AS (
+  SELECT station_name, date AS hist_end,
+         lag(date, 6) OVER w AS hist_start,
+         flatten(list({_DAY_DOUBLES}) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)) AS history
+  FROM features WINDOW w AS (PARTITION BY station_name ORDER BY date))
+SELECT station_name, hist_start, hist_end, history FROM blocks WHERE hist_start IS NOT NULL"""
+
+STATION_ONE_HOT_SQL = S.with_ctes(S.READINGS, S.DAILY) + """
+, vocab AS (
+  SELECT station_name, row_number() OVER (ORDER BY station_name) - 1 AS idx
+  FROM (SELECT DISTINCT station_name FROM daily))
+, names AS (
+  SELECT station_name FROM daily UNION SELECT station_name FROM scoring_index
+  WHERE station_name IS NOT NULL)
+SELECT n.station_name,
+       list_transform(range((SELECT count(*) FROM vocab)),
+                      lambda i: CASE WHEN i = v.idx THEN 1.0::FLOAT ELSE 0.0::FLOAT END) AS one_hot
+FROM names n LEFT JOIN vocab v ON n.station_name = v.station_name"""
+
+BUILD_TRAINING_EXAMPLES_SQL = S.with_ctes(
+    S.READINGS, S.DAILY, S.FEATURES, S.ENTRIES, S.RESOLVED) + f"""
+, vocab AS (
+  SELECT station_name, row_number() OVER (ORDER BY station_name) - 1 AS idx
+  FROM (SELECT DISTINCT station_name FROM daily))
+, fw AS (
+  SELECT f.*, CAST(CASE WHEN f.value_max > t.thr_used THEN 1 ELSE 0 END AS INTEGER) AS exceeded, v.idx
+  FROM features f LEFT JOIN resolved t ON f.station_name = t.station_name
+  LEFT JOIN vocab v ON f.station_name = v.station_name)
+, framed AS (
+  SELECT station_name, date, idx,
+    lead(date, 7) OVER w AS future_date, lead(date, 20) OVER w AS last_date,
+    max(exceeded) OVER (w ROWS BETWEEN 7 FOLLOWING AND 20 FOLLOWING) AS label,
+    flatten(list({_DAY_FLOATS}) OVER (w ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING)) AS hist,
+    [st_mean::FLOAT, st_std::FLOAT, latitude::FLOAT, longitude::FLOAT] AS statics
+  FROM fw WINDOW w AS (PARTITION BY station_name ORDER BY date))
+SELECT station_name, strftime(date, '%Y-%m-%d') AS hist_start,
+       strftime(future_date, '%Y-%m-%d') AS future_start,
+       list_concat(hist, statics, list_transform(range((SELECT count(*) FROM vocab)),
+         lambda i: CASE WHEN i = idx THEN 1.0::FLOAT ELSE 0.0::FLOAT END)) AS features,
+       CAST(label AS INTEGER) AS label
+FROM framed
+WHERE last_date IS NOT NULL
+  AND list_bool_and(list_transform(hist, lambda x: x IS NOT NULL AND isfinite(x)))"""

@@ -330,11 +330,9 @@ def feature_vectors(forecaster: Forecaster, spark: SparkSession, recent: DataFra
                      F.coalesce("st_std", "_s").alias("st_std")))
     feats = feat.daily_features(daily, stats=stats).join(vocab_df, "station_name", "left")
     w = Window.partitionBy("station_name").orderBy("date")
-    hist = F.flatten(F.collect_list(win.day_vector()).over(w.rowsBetween(0, hist_days - 1)))
-    statics = F.array(*[F.col(c).cast("double") for c in STATIC_FEATURES])
-    vec = F.concat(F.transform(hist, lambda x: x.cast("float")),
-                   F.transform(statics, lambda x: x.cast("float")),
-                   win.one_hot_column(F.col("idx"), len(vocab)))
+    hist = F.flatten(F.collect_list(win.day_vector("float")).over(w.rowsBetween(0, hist_days - 1)))
+    statics = F.array(*[F.col(c).cast("float") for c in STATIC_FEATURES])
+    vec = F.concat(hist, statics, win.one_hot_column(F.col("idx"), len(vocab)))
     built = feats.select("station_name", F.col("date").alias("hist_start"), vec.alias("features"))
     avail = window_availability(daily_rollup(recent), index, hist_days)
     return (avail.join(built, ["station_name", "hist_start"], "left")
