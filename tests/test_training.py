@@ -120,3 +120,14 @@ def test_scoring_and_roundtrip(spark, trained):
     assert mem[3] is None and mem[4] is None and mem[6] is None
     out = fc.write_predictions(fc.score(loaded, spark, recent, index), tempfile.mkdtemp(prefix="pred-"))
     assert out.columns == ["id", "y_prob"] and out.count() == 6
+
+
+def test_estimator_api(spark, trained):
+    from tidewise.plans.estimator import ExceedanceForecastModel
+    run, _ = trained
+    recent = planted(spark, "2023-06-30 00:00:00", 30 * 24, 3)
+    index = spark.createDataFrame([(7, "gauge b", "2023-07-03")], "id bigint, station_name string, hist_start string") \
+        .withColumn("hist_start", F.to_date("hist_start"))
+    model = ExceedanceForecastModel(run.forecaster).setRecentReadings(recent)
+    out = model.transform(index).collect()
+    assert len(out) == 1 and 0 <= out[0].y_prob <= 1
