@@ -26,6 +26,11 @@ def approx_percentile_thresholds(spark: SparkSession, data_dir: str) -> DataFram
     return thr.approx_percentile_thresholds(daily_rollup(inputs.tide_readings(spark, data_dir)))
 
 
+def fallback_k_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gauge, the fallback threshold and share of flagged days for k in 1, 1.5, 2, 2.5, 3."""
+    return thr.fallback_k_sensitivity(daily_rollup(inputs.tide_readings(spark, data_dir)))
+
+
 def resolve_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.prepare_tide(spark, data_dir).resolved
 
@@ -138,3 +143,14 @@ SELECT f.file_id, f.file_name, CAST(len(f.name_list) AS INTEGER) AS n_names,
        coalesce(c.entries, 0) AS entries, coalesce(c.unusable, 0) AS unusable,
        coalesce(r.repeated_names, 0) AS repeated_names
 FROM files f LEFT JOIN counted c ON f.file_id = c.file_id LEFT JOIN repeats r ON f.file_id = r.file_id"""
+
+FALLBACK_K_SENSITIVITY_SQL = S.with_ctes(S.READINGS, S.DAILY) + """
+, st AS (SELECT station_name, avg(value) AS m, stddev_samp(value) AS s FROM daily GROUP BY 1)
+, lv AS (
+  SELECT st.station_name, k.k, st.m + k.k * st.s AS fallback
+  FROM st, (VALUES (1.0::DOUBLE), (1.5::DOUBLE), (2.0::DOUBLE), (2.5::DOUBLE), (3.0::DOUBLE)) k(k))
+SELECT lv.station_name, lv.k, lv.fallback, count(*) AS days,
+       count(*) FILTER (WHERE d.value_max > lv.fallback) AS flagged_days,
+       count(*) FILTER (WHERE d.value_max > lv.fallback)::DOUBLE / count(*) AS flagged_share
+FROM lv JOIN daily d ON lv.station_name = d.station_name
+GROUP BY lv.station_name, lv.k, lv.fallback"""

@@ -90,6 +90,19 @@ def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecaster.table(spark, "curves")
 
 
+def ensemble_station_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gauge: validation confusion counts and F1, accuracy and MCC at 0.5 of the trained
+    top-k ensemble after the calibration shift."""
+    from tidewise.operators import evaluation as ev
+    forecaster, _ = readings_bundle(spark, data_dir)
+    scores = forecaster.table(spark, "trial_scores")
+    kept = forecaster.table(spark, "refits").select("rank", "trial")
+    ens = ev.ensemble_mean(scores, kept)
+    cal = ens.withColumn("y_prob", ev.calibrate(F.col("y_prob"), forecaster.calib_bias))
+    return ev.binary_metrics(cal, 0.5, by=["station_name"]).select(
+        "station_name", "n", "tp", "tn", "fp", "fn", "f1", "accuracy", "mcc")
+
+
 def scoring_window_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether recent readings hold a complete 7-row history window for each request."""
     recent_daily = daily_rollup(inputs.recent_readings(spark, data_dir)).select(*DAILY_COLUMNS)
