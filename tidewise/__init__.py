@@ -6,6 +6,6 @@ step is a DataFrame transformation, so Catalyst plans the work and the same
 code runs on a laptop or on a cluster.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

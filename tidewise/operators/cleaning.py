@@ -41,6 +41,8 @@ def fill_forward_backward(df: DataFrame, value: str = "sea_level", out: str = "f
     d = d.withColumn("_ff", F.last("_tv", ignorenulls=True).over(
         in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
     present = v.isNotNull()
+    # The bucket summary re-reads only the key, order and value columns and is partially
+    # aggregated before its shuffle, so its exchange carries about one row per bucket and task.
     buckets = d.groupBy(key, "_bucket").agg(
         F.min_by(v, F.when(present, F.struct(*[F.col(c) for c in order], -v))).alias("_first"),
         F.max_by(v, F.when(present, F.struct(*[F.col(c) for c in order], v))).alias("_last"))
