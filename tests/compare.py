@@ -27,7 +27,9 @@ def _norm(v, digits: int):
             return "nan"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        return 0.0 if v == 0 else float(f"{v:.{digits}g}")
+        # Values within 1e-9 of zero are rounding residue (for example the spread of equal
+        # values), which two engines accumulate differently.
+        return 0.0 if abs(v) < 1e-9 else float(f"{v:.{digits}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dt.datetime):

@@ -79,9 +79,22 @@ def station_stat_columns(value: str = "value", key: str = "station_name") -> dic
 
 
 def anomaly(value: str = "value") -> F.Column:
+    """(value - st_mean) / (st_std + eps) against given gauge statistics."""
     return (F.col(value) - F.col("st_mean")) / (F.col("st_std") + F.lit(ANOMALY_EPS))
 
 
+def centred_anomaly(value: str = "value", key: str = "station_name") -> F.Column:
+    """The same anomaly computed on values centred at the gauge's minimum.
+
+    Mathematically equal to :func:`anomaly` with the gauge's own statistics, but
+    the difference to the mean is taken between small centred numbers, so a
+    constant gauge gets exactly 0 instead of rounding residue divided by eps.
+    """
+    whole = Window.partitionBy(key)
+    centred = F.col(value) - F.min(F.col(value)).over(whole)
+    return (centred - F.avg(centred).over(whole)) / (F.col("st_std") + F.lit(ANOMALY_EPS))
+
+
 def series_stats(daily: DataFrame) -> DataFrame:
     """Per gauge: mean and std of daily means, daily rows and valued daily rows."""
     return daily.groupBy("station_name").agg(
@@ -100,8 +113,10 @@ def daily_features(daily: DataFrame, stats: DataFrame | None = None) -> DataFram
     cols = {**rolling_columns(), **trend_lag_columns(), **calendar_columns()}
     if stats is None:
         cols.update(station_stat_columns())
-        out = daily.select("*", *[c.alias(n) for n, c in cols.items()])
+        out = (daily.select("*", *[c.alias(n) for n, c in cols.items()])
+               .withColumn("value_anom", centred_anomaly()))
     else:
         out = (daily.select("*", *[c.alias(n) for n, c in cols.items()])
-               .join(stats.select("station_name", "st_mean", "st_std"), "station_name", "left"))
-    return out.withColumn("value_anom", anomaly()).select(*DAILY_FEATURE_COLUMNS)
+               .join(stats.select("station_name", "st_mean", "st_std"), "station_name", "left")
+               .withColumn("value_anom", anomaly()))
+    return out.select(*DAILY_FEATURE_COLUMNS)

@@ -48,7 +48,7 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     st = feat.station_stat_columns()
     return (daily.select("station_name", "date", "value", st["st_mean"].alias("st_mean"),
                          st["st_std"].alias("st_std"))
-            .withColumn("value_anom", feat.anomaly()))
+            .withColumn("value_anom", feat.centred_anomaly()))
 
 
 def rolling_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,3 +172,18 @@ afilled AS (SELECT *, coalesce(v, ff, bf) AS lvl FROM afwd)""") + """
 SELECT file_id, pos, obs_time, station_name, latitude, longitude,
        coalesce(lvl, (SELECT median(lvl) FROM afilled)) AS sea_level
 FROM afilled"""
+
+ARCHIVE_DAILY_FEATURES_SQL = S.with_ctes(S.ARCHIVE_LONG, """
+afwd AS (
+  SELECT *, last_value(v IGNORE NULLS) OVER (PARTITION BY station_name ORDER BY obs_time, file_id, pos
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ff,
+         first_value(v IGNORE NULLS) OVER (PARTITION BY station_name ORDER BY obs_time, file_id, pos
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS bf
+  FROM arch
+),
+afilled AS (SELECT *, coalesce(v, ff, bf) AS lvl FROM afwd),
+r AS (
+  SELECT obs_time, station_name, latitude, longitude,
+         coalesce(lvl, (SELECT median(lvl) FROM afilled)) AS v
+  FROM afilled
+)""", S.DAILY, S.FEATURES) + "SELECT * FROM features"

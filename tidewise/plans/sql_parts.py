@@ -49,7 +49,8 @@ feat AS (
     CAST(isodow(date) - 1 AS INTEGER) AS weekday,
     latitude, longitude,
     avg(value) OVER (PARTITION BY station_name) AS st_mean,
-    coalesce(stddev_samp(value) OVER (PARTITION BY station_name), 0) AS st_std
+    coalesce(stddev_samp(value) OVER (PARTITION BY station_name), 0) AS st_std,
+    value - min(value) OVER (PARTITION BY station_name) AS centred
   FROM daily
   WINDOW w AS (PARTITION BY station_name ORDER BY date)
 ),
@@ -57,7 +58,8 @@ features AS (
   SELECT station_name, date, value, value_max, value_min, value_std,
     value_3d_mean, value_7d_mean, value_14d_mean, value_3d_std, value_14d_std,
     value_14d_max, value_14d_min, value_14d_max - value_14d_min AS value_14d_range,
-    value_trend7, (value - st_mean) / (st_std + 1e-9) AS value_anom,
+    value_trend7,
+    (centred - avg(centred) OVER (PARTITION BY station_name)) / (st_std + 1e-9) AS value_anom,
     value_diff1, value_diff7, doy,
     sin(2 * pi() * doy / 365.25) AS doy_sin, cos(2 * pi() * doy / 365.25) AS doy_cos,
     weekday, month, latitude, longitude, st_mean, st_std

@@ -37,6 +37,9 @@ def build_session(master: str = "local[*]", app: str = "tidewise", shuffle_parti
     return spark
 
 
+_SCRATCH_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
@@ -45,7 +48,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     is an error, because a machine-local folder would not survive lost executors.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or _SCRATCH_ROOTS.get(sc.applicationId)
     current = sc.getCheckpointDir()
     if root is None and current is not None:
         root = current
@@ -53,6 +56,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
         root = tempfile.mkdtemp(prefix="tidewise-")
+        _SCRATCH_ROOTS[sc.applicationId] = root
     if current is None:
         sc.setCheckpointDir(root)
     return root
