@@ -21,13 +21,14 @@ OFFSETS = {"gauge a": 1.0, "gauge b": 2.0, "gauge c": 0.5, "Gauge d": 3.0}
 
 
 def planted(spark, start: str, hours: int, seed: int):
-    stations = spark.createDataFrame(list(OFFSETS.items()), "station_name string, offset double")
+    gauges = F.array(*[F.struct(F.lit(n).alias("station_name"), F.lit(o).alias("offset"))
+                       for n, o in OFFSETS.items()])
     hrs = spark.range(hours).withColumnRenamed("id", "h")
     t = F.expr(f"timestamp_ntz'{start}'") + F.make_dt_interval(F.lit(0), F.col("h").cast("int"))
     doy = F.dayofyear(t)
     level = (F.col("offset") + 0.5 * F.sin(F.lit(2 * math.pi) * F.col("h") / 12.42)
              + F.sin(F.lit(2 * math.pi) * doy / 365.25) + 0.15 * (F.rand(seed) - 0.5))
-    return (hrs.join(stations, how="cross")
+    return (hrs.select("h", F.explode(gauges).alias("g")).select("h", "g.station_name", "g.offset")
             .select(t.alias("obs_time"), "station_name", F.lit(40.0).alias("latitude"),
                     F.lit(-70.0).alias("longitude"), level.alias("sea_level")))
 
