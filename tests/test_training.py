@@ -132,3 +132,22 @@ def test_estimator_api(spark, trained):
     model = ExceedanceForecastModel(run.forecaster).setRecentReadings(recent)
     out = model.transform(index).collect()
     assert len(out) == 1 and 0 <= out[0].y_prob <= 1
+
+
+def test_serving_vectors_equal_training_examples(spark, root):
+    """Scoring the training readings themselves rebuilds every example's vector exactly."""
+    import os
+
+    from tidewise.plans import examples as ex
+    from tidewise.plans import inputs
+    from tidewise.plans.training import serving_state
+    data = os.path.join(root, "sf0.001")
+    examples = ex.example_set(spark, data).examples.select("station_name", "hist_start", "features")
+    index = examples.select(F.monotonically_increasing_id().alias("id"), "station_name",
+                            F.to_date("hist_start").alias("hist_start"))
+    state = serving_state(spark, data)
+    vectors = fc.feature_vectors(state, spark, inputs.clean_tide(spark, data), index)
+    joined = (vectors.withColumn("hist_start", F.date_format("hist_start", "yyyy-MM-dd"))
+              .join(examples.withColumnRenamed("features", "train"), ["station_name", "hist_start"]))
+    assert joined.count() == examples.count() > 0
+    assert joined.where(~F.col("features").eqNullSafe(F.col("train"))).count() == 0
