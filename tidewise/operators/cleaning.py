@@ -1,10 +1,11 @@
 """Gap filling for readings: forward, then backward, then a global median.
 
-A busy gauge may hold a large share of all rows, so filling never sorts one
-gauge's whole record in one task.  Rows are filled inside (gauge, day)
-buckets; each bucket's first and last present value is summarised; a window
-over the much smaller bucket table carries the last value of earlier buckets
-forward and the gauge's first value backward; the summary is joined back.
+A busy gauge, or a group of repeated copies, may hold a large share of all
+rows, so filling never sorts one gauge's record, or one copy group, in one
+task.  Copies collapse into one row per gauge and time by partial aggregation;
+times are filled inside (gauge, day) buckets; each bucket's first and last
+value is carried across buckets by a window over the much smaller bucket
+table; only rows that miss a value are joined back to the filled times.
 """
 
 from __future__ import annotations
@@ -27,25 +28,26 @@ def fill_forward_backward(df: DataFrame, value: str = "sea_level", out: str = "f
 
     NaN counts as missing; the ``value`` column itself is returned unchanged.
     Rows tied on ``order`` see each other's values, so a missing reading takes a
-    value reported at the same time; among several, the largest.  ``bucket`` (default: the
-    calendar day of the first order column) bounds the work per task.
+    value reported at the same time; among several, the largest.
+
+    Steps: (1) one row per key and time, so repeated copies collapse map-side
+    before any shuffle; (2) forward fill inside ``bucket`` (default: the calendar
+    day of the first order column); (3) each bucket's first and last value,
+    carried across buckets by a window over the much smaller bucket table;
+    (4) only rows that miss a value are joined to the filled times.
     """
     order = list(order)
     bucket = bucket if bucket is not None else F.to_date(F.col(order[0]))
-    d = df.withColumn("_bucket", bucket).withColumn("_v", nan_to_null(value))
-    v = F.col("_v")
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order)
-    # Rows tied on the order columns share one value (the largest present one),
-    # so the result does not depend on how ties happen to be sorted.
-    d = d.withColumn("_tv", F.max(v).over(in_bucket.rangeBetween(Window.currentRow, Window.currentRow)))
-    d = d.withColumn("_ff", F.last("_tv", ignorenulls=True).over(
-        in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-    present = v.isNotNull()
-    # The bucket summary re-reads only the key, order and value columns and is partially
-    # aggregated before its shuffle, so its exchange carries about one row per bucket and task.
-    buckets = d.groupBy(key, "_bucket").agg(
-        F.min_by(v, F.when(present, F.struct(*[F.col(c) for c in order], -v))).alias("_first"),
-        F.max_by(v, F.when(present, F.struct(*[F.col(c) for c in order], v))).alias("_last"))
+    cols = [c for c in df.columns if c != out]
+    d = df.withColumn("_v", nan_to_null(value))
+    times = (d.groupBy(key, *order).agg(F.max("_v").alias("_tv"))
+             .withColumn("_bucket", bucket))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    times = times.withColumn("_ff", F.last("_tv", ignorenulls=True).over(in_bucket))
+    at = F.when(F.col("_tv").isNotNull(), F.struct(*[F.col(c) for c in order]))
+    buckets = times.groupBy(key, "_bucket").agg(
+        F.min_by("_tv", at).alias("_first"), F.max_by("_tv", at).alias("_last"))
     across = Window.partitionBy(key).orderBy("_bucket")
     buckets = buckets.select(
         key, "_bucket",
@@ -53,10 +55,12 @@ def fill_forward_backward(df: DataFrame, value: str = "sea_level", out: str = "f
             across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
         F.first("_first", ignorenulls=True).over(
             across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_lead"))
-    filled = F.coalesce(v, F.col("_ff"), F.col("_carry"), F.col("_lead"))
-    cols = [c for c in df.columns if c != out]
-    return (d.join(buckets, [key, "_bucket"], "left")
-            .select(*cols, filled.alias(out)))
+    fills = (times.join(buckets, [key, "_bucket"], "left")
+             .select(key, *order, F.coalesce("_ff", "_carry", "_lead").alias("_fill")))
+    kept = d.where(F.col("_v").isNotNull()).select(*cols, F.col("_v").alias(out))
+    missing = (d.where(F.col("_v").isNull()).join(fills, [key, *order], "left")
+               .select(*cols, F.col("_fill").alias(out)))
+    return kept.unionByName(missing)
 
 
 def fill_with_value(df: DataFrame, column: str, fill: float | None) -> DataFrame:
