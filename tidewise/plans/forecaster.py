@@ -43,7 +43,7 @@ from tidewise.operators.rollup import daily_rollup
 from tidewise.plans import inputs
 from tidewise.plans.examples import build_example_set, split_set
 from tidewise.schemas import PER_DAY_FEATURES, STATIC_FEATURES
-from tidewise.session import checkpoint_root, local_path
+from tidewise.session import checkpoint_root
 
 log = logging.getLogger("tidewise.forecaster")
 
@@ -242,16 +242,15 @@ def _is_complete(spark: SparkSession, bundle_dir: str) -> bool:
         return False
 
 
-def _input_fingerprint(paths: list[str]) -> list:
-    out = []
-    for p in paths:
-        lp = local_path(p)
-        if os.path.exists(lp):
-            st = os.stat(lp)
-            out.append((os.path.abspath(lp), st.st_size, st.st_mtime_ns))
-        else:
-            out.append((p,))
-    return out
+def _input_fingerprint(spark: SparkSession, paths: list[str]) -> list:
+    """Path, modification time and length of every input file, on any file system.
+
+    The binary-file source lists files without reading them when their content
+    is not selected.
+    """
+    files = (spark.read.format("binaryFile").load(paths)
+             .select("path", F.col("modificationTime").cast("string").alias("mtime"), "length"))
+    return sorted(tuple(r) for r in files.collect())
 
 
 _TRAINED: dict[str, TrainingRun] = {}
@@ -268,7 +267,7 @@ def trained_bundle(spark: SparkSession, source: str, data_dir: str, config: Sear
     tables = {"readings": ["tide_readings", "threshold_files"],
               "archive": ["archive_series", "archive_gauges", "threshold_files"]}[source]
     paths = [os.path.join(data_dir, f"{t}.parquet") for t in tables]
-    key = hashlib.sha1(json.dumps([__version__, source, _input_fingerprint(paths), asdict(config)],
+    key = hashlib.sha1(json.dumps([__version__, source, _input_fingerprint(spark, paths), asdict(config)],
                                   default=str).encode()).hexdigest()[:16]
     bundle_dir = f"{checkpoint_root(spark).rstrip('/')}/bundles/{source}-{key}"
     if bundle_dir in _TRAINED:
