@@ -151,3 +151,12 @@ def test_serving_vectors_equal_training_examples(spark, root):
               .join(examples.withColumnRenamed("features", "train"), ["station_name", "hist_start"]))
     assert joined.count() == examples.count() > 0
     assert joined.where(~F.col("features").eqNullSafe(F.col("train"))).count() == 0
+
+
+def test_bundle_key_follows_input_files(spark):
+    folder = tempfile.mkdtemp(prefix="inputs-")
+    path = f"{folder}/t.parquet"
+    spark.range(5).write.mode("overwrite").parquet(path)
+    first = fc._input_fingerprint(spark, [path])
+    spark.range(50).write.mode("overwrite").parquet(path)
+    assert fc._input_fingerprint(spark, [path]) != first
