@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewise.llm.jaccard import JaccardConfig, jaccard_components
+from tidewise.llm.passages import remove_repeated_passages
 from tidewise.session import table_path
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by 90% equal three-word shingles, with the smallest id of each component."""
     return jaccard_components(spark.read.parquet(table_path(data_dir, "documents")), config=JaccardConfig(words=3, percent=90))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier documents hold."""
+    cut = remove_repeated_passages(spark.read.parquet(table_path(data_dir, "documents")), length=50)
+    return cut.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed",
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
