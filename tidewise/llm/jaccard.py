@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewise.llm.components import connected_components
+from tidewise.llm.sums import corpus_sum
 from tidewise.llm.textbytes import LOWER, mix, prefix_hash, runs, span_hash, word_spans
 from tidewise.session import cut_lineage
 
@@ -69,33 +70,23 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 def _slot_counts(docs: DataFrame, config: JaccardConfig) -> np.ndarray:
     """How often the corpus has the shingles of each hash slot: a table of fixed size."""
-    slots, block = config.count_slots, 1 << 12
 
     def count(batches):
-        total = np.zeros(slots, np.int64)
+        total = np.zeros(config.count_slots)
         for batch in batches:
             sets = list(shingle_sets(batch.column(0), config.words))
             if sets:
-                total += np.bincount((np.concatenate(sets) % np.uint64(slots)).astype(np.int64), minlength=slots)
-        if total.any():
-            yield pa.RecordBatch.from_pydict({"block": pa.array(range(0, slots, block), pa.int32()),
-                                              "counts": [total[i:i + block].tobytes() for i in range(0, slots, block)]})
+                slots = np.concatenate(sets) % np.uint64(config.count_slots)
+                total += np.bincount(slots.astype(np.int64), minlength=config.count_slots)
+        return total
 
-    def add(table):
-        total = np.sum([np.frombuffer(x, np.int64) for x in table.column("counts").to_pylist()], axis=0)
-        return pa.table({"block": pa.array([table.column("block")[0].as_py()], pa.int32()), "counts": [total.tobytes()]})
-
-    schema = "block int, counts binary"
-    counts = np.zeros(slots, np.int64)
-    for row in docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).collect():
-        counts[row.block:row.block + block] = np.frombuffer(row.counts, np.int64)
-    return counts
+    return corpus_sum(docs.select("text"), count, config.count_slots)
 
 
 def _profiles(docs: DataFrame, config: JaccardConfig, counts: np.ndarray) -> DataFrame:
     """Per row of docs(id, text): set size, 128-bit set key and the prefix in global order."""
     slots = np.uint64(config.count_slots)
-    rank = np.minimum(counts, 2**31 - 1).astype(np.int64)
+    rank = counts.astype(np.int64)
 
     def profile(batches):
         for batch in batches:

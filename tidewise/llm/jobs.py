@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewise.llm.jaccard import JaccardConfig, jaccard_components
+from tidewise.llm.mixing import mix_sources
 from tidewise.llm.passages import remove_repeated_passages
 from tidewise.session import table_path
 
@@ -20,3 +21,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_passages(spark.read.parquet(table_path(data_dir, "documents")), length=50)
     return cut.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed",
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in training order, with the words that each gives to a mix of 150% of the corpus."""
+    return mix_sources(spark.read.parquet(table_path(data_dir, "documents")))
