@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewise.llm.jaccard import JaccardConfig, jaccard_components
 from tidewise.llm.mixing import mix_sources
 from tidewise.llm.passages import remove_repeated_passages
+from tidewise.llm.quality import score_quality
 from tidewise.session import table_path
 
 
@@ -26,3 +27,20 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in training order, with the words that each gives to a mix of 150% of the corpus."""
     return mix_sources(spark.read.parquet(table_path(data_dir, "documents")))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Rows whose labels no model may learn from: a fixed fold of the ids."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def _decided(scored: DataFrame, score: str, parts: int, part: int) -> DataFrame:
+    return scored.select("doc_id", _held_out(parts, part).alias("held_out"), F.col(score).alias("score"),
+                         (F.col(score) >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learnt from the labels outside the held-out third."""
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~_held_out(3, 1))
+    return _decided(score_quality(docs, docs, labels), "quality_score", 3, 1)
