@@ -9,6 +9,7 @@ from tidewise.llm.jaccard import JaccardConfig, jaccard_components
 from tidewise.llm.mixing import mix_sources
 from tidewise.llm.passages import remove_repeated_passages
 from tidewise.llm.quality import score_quality
+from tidewise.llm.toxicity import score_toxicity
 from tidewise.session import table_path
 
 
@@ -44,3 +45,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~_held_out(3, 1))
     return _decided(score_quality(docs, docs, labels), "quality_score", 3, 1)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels outside the held-out fifth."""
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~_held_out(5, 0))
+    return _decided(score_toxicity(docs, labels), "toxicity", 5, 0)
