@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewise.llm.decontamination import find_leaks
 from tidewise.llm.jaccard import JaccardConfig, jaccard_components
 from tidewise.llm.mixing import mix_sources
 from tidewise.llm.passages import remove_repeated_passages
@@ -52,3 +53,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~_held_out(5, 0))
     return _decided(score_toxicity(docs, labels), "toxicity", 5, 0)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, changed words tolerated."""
+    return find_leaks(spark.read.parquet(table_path(data_dir, "documents")), spark.read.parquet(table_path(data_dir, "benchmark")))
