@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from tidewise.llm.decontamination import find_leaks
 from tidewise.llm.jaccard import JaccardConfig, jaccard_components
 from tidewise.llm.mixing import mix_sources
+from tidewise.llm.mtree import top_inner_products
 from tidewise.llm.passages import remove_repeated_passages
 from tidewise.llm.quality import score_quality
 from tidewise.llm.toxicity import score_toxicity
+from tidewise.llm.urls import Rule, judge_urls
 from tidewise.session import table_path
 
+URL_RULES = (Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"))
+
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by 90% equal three-word shingles, with the smallest id of each component."""
@@ -58,3 +62,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, changed words tolerated."""
     return find_leaks(spark.read.parquet(table_path(data_dir, "documents")), spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every 20th vector with all others, on a grid of 64 steps per unit."""
+    usable = "embedding IS NOT NULL AND NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(double(x)) = double('infinity'))"
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).where(usable).selectExpr(
+        "vec_id AS id", "transform(embedding, x -> floor(64 * double(x))) AS vector")
+    return top_inner_products(vectors, vectors.where("id % 20 = 0"), 20).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page by its address."""
+    return judge_urls(spark.read.parquet(table_path(data_dir, "pages")), URL_RULES)
