@@ -30,15 +30,15 @@ class SeedConfig:
 
 
 def _words(text: Column) -> Column:
-    """Lower-case words without punctuation marks."""
-    plain = F.trim(F.regexp_replace(F.translate(F.lower(F.coalesce(text, F.lit(""))), ".,;:!?\"'()[]", ""), r"\s+", " "))
-    return F.when(plain == "", F.array().cast("array<string>")).otherwise(F.split(plain, " "))
+    """Lower-case words; white space and ASCII punctuation marks separate them."""
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+")
 
 
 def _with_seeds(words: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """One row per position ``at`` and mask, with the ``seed`` of the words that the mask keeps."""
     shortest = min(map(len, masks))
-    placed = words.where(F.size("words") >= shortest).withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - shortest)))
+    # Texts too short for a mask get a position without seeds; filtering them here would split every text twice.
+    placed = words.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - shortest, F.lit(0)))))
     seeds = [F.when(F.col("at") + len(m) <= F.size("words"), F.xxhash64(
         F.lit(k), *(F.get("words", F.col("at") + i) for i, kept in enumerate(m) if kept == "1"))) for k, m in enumerate(masks)]
     return placed.withColumn("seed", F.explode(F.array(*seeds))).where("seed IS NOT NULL")
@@ -61,11 +61,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, config: SeedConfig = SeedC
     texts = _with_seeds(docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words")), config.masks)
     found = None
     for part in range(parts):
-        hits = texts.join(F.broadcast(seeds.where(F.expr(f"pmod(seed, {parts}) = {part}"))), "seed").withColumn("start", F.expr("at - item_at"))
-        agreeing = F.expr("size(filter(sequence(0, size(around) - 1), k -> get(words, start + first + k) <=> around[k]))")
-        hits = hits.select("id", "item", "start", agreeing.alias("agreeing"), F.size("around").alias("compared")).where(
-            F.col("agreeing") >= config.agreement * F.col("compared"))
+        hits = texts.join(F.broadcast(seeds.where(F.expr(f"pmod(seed, {parts}) = {part}"))), "seed").withColumn(
+            "start", F.expr("at - item_at")).withColumn("begin", F.expr("greatest(start + first, 0)")).select(
+            "id", "item", "start", "first", "begin", "around", F.slice("words", F.col("begin") + 1, config.window).alias("seen"))
         found = hits if found is None else found.union(hits)
+    # Only the few places that were hit are kept past this point, each once, with the words there.
+    found = found.groupBy("id", "item", "start", "first", "begin").agg(F.first("around").alias("around"), F.first("seen").alias("seen"))
+    agreeing = F.expr("size(filter(sequence(0, size(around) - 1), k -> get(seen, start + first - begin + k) <=> around[k]))")
+    found = found.select("id", "item", "start", agreeing.alias("agreeing"), F.size("around").alias("compared")).where(
+        F.col("agreeing") >= config.agreement * F.col("compared"))
     best = F.max(F.struct((F.col("agreeing") / F.col("compared")).alias("share"), (-F.col("start")).alias("early"), "agreeing", "compared"))
     return found.groupBy("id", "item").agg(best.alias("best")).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.early")).alias("start"), "best.agreeing", "best.compared")
