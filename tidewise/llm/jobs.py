@@ -9,6 +9,7 @@ from tidewise.llm.decontamination import find_leaks
 from tidewise.llm.jaccard import JaccardConfig, jaccard_components
 from tidewise.llm.mixing import mix_sources
 from tidewise.llm.mtree import top_inner_products
+from tidewise.llm.pages import extract_main_text
 from tidewise.llm.passages import remove_repeated_passages
 from tidewise.llm.quality import score_quality
 from tidewise.llm.toxicity import score_toxicity
@@ -76,3 +77,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each page by its address."""
     return judge_urls(spark.read.parquet(table_path(data_dir, "pages")), URL_RULES)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return extract_main_text(spark.read.parquet(table_path(data_dir, "pages")))
