@@ -137,12 +137,13 @@ class TwoLayerNetwork:
 
 def score_quality(docs: DataFrame, training: DataFrame, labels: DataFrame, config: QualityConfig = QualityConfig(),
                   id_col: str = "doc_id", text_col: str = "text", label: str = "quality") -> DataFrame:
-    """``docs`` with ``quality_score``: the probability that a text's label would be 1.
+    """``docs`` with ``quality_score``: the probability that a text's label would be 1.  A column of that name is replaced.
 
     Word vectors come from all texts of ``docs``; the network learns from the texts of ``training`` whose
     ids ``labels`` has.  Empty and null texts have the zero vector and are scored like others.  Without any
     labels of both classes every score is 0.5.
     """
+    docs = docs.drop("quality_score")
     texts = docs.select(F.col(text_col).alias("text"))
     vectors = word_vectors(texts, config)
     known = labelled_sample(training.select(id_col, F.col(text_col).alias("text")), labels.select(id_col, label), label,

@@ -213,12 +213,13 @@ def _worst_words(column: pa.Array, table: np.ndarray, offset: float, decay: floa
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, config: ToxicityConfig = ToxicityConfig(), id_col: str = "doc_id",
                    text_col: str = "text", label: str = "toxic") -> DataFrame:
-    """``docs`` with ``toxicity``: the probability that a text's label would be 1.
+    """``docs`` with ``toxicity``: the probability that a text's label would be 1.  A column of that name is replaced.
 
     The machine learns from the texts of ``docs`` whose ids ``labels`` has.  Empty and null texts, and
     texts without letters, are scored like a text of harmless words.  Without labels of both classes, or
     any sign of an insult, every score is 0.
     """
+    docs = docs.drop("toxicity")
     known = labelled_sample(docs.select(id_col, F.col(text_col).alias("text")), labels.select(id_col, label), label,
                             config.labelled_rows, id_col).select("text", F.col(label).cast("int").alias("toxic"))
     positive, negative = _examples(known, _stem_weights(known, config), config)
