@@ -7,9 +7,10 @@ rarest shingles of each set in one global order.  The join
 1. counts shingles over the whole corpus in a table of fixed size, which gives
    the order (any order is right; rare first keeps candidates few),
 2. collapses equal sets, then documents with the same prefix and size, into one
-   group, and chains only groups that share a prefix shingle and whose sizes can
-   still reach the threshold,
-3. expands the chained groups to their members and verifies these exactly.
+   group, and joins groups that share a prefix shingle,
+3. drops group pairs that cannot reach the threshold, by their sizes and by parity
+   bitmaps: where two bitmaps differ in d bits, the sets differ in d shingles at least,
+4. expands the groups left to their members and verifies these exactly.
 
 Verification walks each cluster breadth first over the members not reached yet.
 It finds the components without listing all pairs of a large group of near
@@ -38,8 +39,9 @@ from tidewise.session import cut_lineage
 class JaccardConfig:
     words: int = 5
     percent: int = 80
-    count_slots: int = 1 << 18
+    count_slots: int = 1 << 20
     part_shingles: int = 4_000_000
+    part_groups: int = 20_000
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -83,14 +85,21 @@ def _slot_counts(docs: DataFrame, config: JaccardConfig) -> np.ndarray:
     return corpus_sum(docs.select("text"), count, config.count_slots)
 
 
+def parity_bits(grams: np.ndarray) -> np.ndarray:
+    """About one bit per shingle, each the parity of the shingles that fall on it, as 64-bit words."""
+    size = 1 << max(6, int(len(grams)).bit_length())
+    odd = np.bincount((grams >> np.uint64(20)).astype(np.int64) & (size - 1), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _profiles(docs: DataFrame, config: JaccardConfig, counts: np.ndarray) -> DataFrame:
-    """Per row of docs(id, text): set size, 128-bit set key and the prefix in global order."""
+    """Per row of docs(id, text): set size, 128-bit set key, the prefix in global order and parity bits."""
     slots = np.uint64(config.count_slots)
     rank = counts.astype(np.int64)
 
     def profile(batches):
         for batch in batches:
-            sizes, one, two, prefixes = [], [], [], []
+            sizes, one, two, prefixes, bits = [], [], [], [], []
             for grams in shingle_sets(batch.column(1), config.words):
                 n = len(grams)
                 length = n - -(-config.percent * n // 100) + 1 if n else 0
@@ -99,28 +108,71 @@ def _profiles(docs: DataFrame, config: JaccardConfig, counts: np.ndarray) -> Dat
                 one.append(grams.sum(dtype=np.uint64))
                 two.append(mix(grams ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64))
                 prefixes.append(grams[order].view(np.int64))
+                bits.append(parity_bits(grams))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)),
-                 pa.array(np.array(two, np.uint64).view(np.int64)), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["id", "n", "key1", "key2", "prefix"])
+                 pa.array(np.array(two, np.uint64).view(np.int64)), pa.array(prefixes, pa.list_(pa.int64())),
+                 pa.array(bits, pa.list_(pa.int64()))],
+                ["id", "n", "key1", "key2", "prefix", "bits"])
+
+    return docs.mapInArrow(profile, "id long, n long, key1 long, key2 long, prefix array<long>, bits array<long>")
 
-    return docs.mapInArrow(profile, "id long, n long, key1 long, key2 long, prefix array<long>")
 
+def _folded(bits: int, size: int, to: int) -> int:
+    """The bitmap that ``to`` bits would have given."""
+    while size > to:
+        size //= 2
+        bits = (bits >> size) ^ (bits & ((1 << size) - 1))
+    return bits
 
-def _chains(groups: DataFrame, percent: int) -> DataFrame:
-    """Edges that connect all groups(grp, n, prefix) which may hold linked members.
 
-    Per shingle, groups of equal size meet at the smallest of them, and neighbouring sizes
-    are chained while the smaller can still reach the threshold against the larger.
+def possible_links(groups: list[tuple[int, int, int, int, int]], percent: int) -> list[tuple[int, int]]:
+    """Pairs that connect all groups which may hold linked members, as a forest.
+
+    A group is (name, set size, bitmap, bits in it, radius): no member's bitmap differs from the
+    group's in more bits than its radius.  Like the exact check, this walks over the groups
+    not reached yet, so that a family of near copies costs little more than its size.
     """
-    posting = groups.select("grp", "n", F.explode("prefix").alias("gram"))
-    shared = posting.groupBy("gram").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("gram")
-    posting = cut_lineage(posting.join(shared, "gram"), "postings")
-    heads = posting.groupBy("gram", "n").agg(F.min("grp").alias("head"))
-    chained = heads.selectExpr("head AS a", "n", "lag(struct(head, n)) OVER (PARTITION BY gram ORDER BY n) AS last").where(
-        F.col("last.n") * 100 >= F.col("n") * percent)
-    return posting.join(heads, ["gram", "n"]).select(F.col("grp").alias("a"), F.col("head").alias("b")).union(
-        chained.select("a", F.col("last.head").alias("b")))
+    waiting, links = sorted(groups, key=lambda g: g[1]), []
+    while waiting:
+        queue = [waiting.pop()]
+        while queue and waiting:
+            name, n, bits, size, radius = queue.pop()
+            rest = []
+            for other in waiting:
+                m = other[1]
+                if 100 * min(n, m) >= percent * max(n, m):
+                    short = min(size, other[3])
+                    apart = (_folded(bits, size, short) ^ _folded(other[2], other[3], short)).bit_count() - radius - other[4]
+                    if apart * (100 + percent) <= (100 - percent) * (n + m):
+                        links.append((name, other[0]))
+                        queue.append(other)
+                        continue
+                rest.append(other)
+            waiting = rest
+    return links
+
+
+def _chains(groups: DataFrame, config: JaccardConfig) -> DataFrame:
+    """Edges(a, b) that connect all groups(grp, n, prefix, bits, radius) which may hold linked members."""
+    posting = groups.select("grp", F.explode("prefix").alias("gram"))
+    shared = posting.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1").selectExpr(
+        "gram", f"int(ceil(size / {config.part_groups})) AS parts")
+    met = posting.join(shared, "gram").withColumn("part", F.expr("int(pmod(xxhash64(grp), parts))")).withColumn(
+        "other", F.explode(F.expr("sequence(0, parts - 1)"))).where("part <> other OR parts = 1").select(
+        "grp", "gram", F.xxhash64("gram", F.least("part", "other"), F.greatest("part", "other")).alias("meeting"))
+    met = met.join(groups.select("grp", "n", "bits", "radius"), "grp")
+    buckets = max(16, -(-groups.count() // config.part_groups))
+
+    def join(table):
+        meetings: dict[int, list] = {}
+        bits = table.column("bits").to_pylist()
+        for meeting, name, n, word, radius in zip(*(table.column(c).to_pylist() for c in ("meeting", "grp", "n")), bits, table.column("radius").to_pylist()):
+            meetings.setdefault(meeting, []).append((name, n, int.from_bytes(np.array(word, np.int64).tobytes(), "little"), 64 * len(word), radius))
+        links = sorted({link for groups in meetings.values() for link in possible_links(groups, config.percent)})
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return met.withColumn("bucket", F.expr(f"pmod(meeting, {buckets})")).groupBy("bucket").applyInArrow(join, "a long, b long")
 
 
 def linked_members(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -205,12 +257,16 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     profiles = cut_lineage(_profiles(docs, config, _slot_counts(docs, config)), "profiles")
     sets = profiles.where("n > 0 AND id IS NOT NULL").groupBy("key1", "key2", "n").agg(
-        F.min("id").alias("set"), F.first("prefix").alias("prefix"))
-    sets = cut_lineage(sets, "sets")
-    grouped = sets.groupBy("n", F.xxhash64("prefix").alias("prefix_key")).agg(
-        F.min("set").alias("grp"), F.first("prefix").alias("prefix"), F.count("*").alias("size"))
-    clusters = connected_components(_chains(grouped, config.percent))
-    members = sets.select("n", F.xxhash64("prefix").alias("prefix_key"), "set").join(
+        F.min("id").alias("set"), F.first("prefix").alias("prefix"), F.first("bits").alias("bits"))
+    sets = cut_lineage(sets.withColumn("prefix_key", F.xxhash64("prefix")), "sets")
+    heads = sets.groupBy("n", "prefix_key").agg(F.min(F.struct("set", "prefix", "bits")).alias("head"), F.count("*").alias("size"))
+    apart = F.expr("aggregate(zip_with(bits, head.bits, (x, y) -> bit_count(x ^ y)), 0, (sum, x) -> sum + x)")
+    radius = sets.select("n", "prefix_key", "bits").join(heads.where("size > 1"), ["n", "prefix_key"]).groupBy("n", "prefix_key").agg(
+        F.max(apart).alias("radius"))
+    grouped = cut_lineage(heads.join(radius, ["n", "prefix_key"], "left").select(
+        "n", "prefix_key", "size", F.col("head.set").alias("grp"), "head.prefix", "head.bits", F.coalesce("radius", F.lit(0)).alias("radius")), "groups")
+    clusters = connected_components(_chains(grouped, config))
+    members = sets.select("n", "prefix_key", "set").join(
         grouped.select("n", "prefix_key", "grp", "size"), ["n", "prefix_key"]).join(
         clusters.withColumnRenamed("node", "grp"), "grp", "left").where("size > 1 OR component IS NOT NULL").select(
         F.col("set").alias("id"), "n", F.coalesce("component", "grp").alias("cluster"))
