@@ -40,7 +40,7 @@ class JaccardConfig:
     words: int = 5
     percent: int = 80
     count_slots: int = 1 << 20
-    part_shingles: int = 4_000_000
+    part_shingles: int = 1_500_000
     part_groups: int = 20_000
 
 
@@ -162,7 +162,7 @@ def _chains(groups: DataFrame, config: JaccardConfig) -> DataFrame:
         "other", F.explode(F.expr("sequence(0, parts - 1)"))).where("part <> other OR parts = 1").select(
         "grp", "gram", F.xxhash64("gram", F.least("part", "other"), F.greatest("part", "other")).alias("meeting"))
     met = met.join(groups.select("grp", "n", "bits", "radius"), "grp")
-    buckets = max(16, -(-groups.count() // config.part_groups))
+    buckets = max(16, 8 * groups.count() // config.part_groups)
 
     def join(table):
         meetings: dict[int, list] = {}
