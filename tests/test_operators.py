@@ -240,10 +240,12 @@ def test_early_stop_rule():
 
 
 def test_search_draws_in_range():
-    for seed in gb.trial_seeds(42, 20):
-        p = gb.trial_params(seed)
-        assert 3 <= p["max_depth"] <= 9 and 1 <= p["min_child_weight"] <= 30
-        assert 0.65 <= p["subsample"] <= 1 and 0.01 <= p["eta"] <= 0.1 and 0 <= p["gamma"] <= 2
+    drawn = gb.search_trials(42, 200)
+    assert drawn == gb.search_trials(42, 200) and drawn[:5] == gb.search_trials(42, 5) != gb.search_trials(43, 5)
+    for d in gb.SEARCH_SPACE:
+        values = [p[d.name] for _, p in drawn]
+        assert d.low <= min(values) < max(values) <= d.high
+    assert {p["max_depth"] for _, p in drawn} == {3, 4, 5, 6, 7, 8, 9}
 
 
 def test_filter_short_series(spark):

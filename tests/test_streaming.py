@@ -9,7 +9,8 @@ from tests.compare import normalize
 from tidewise import schemas
 from tidewise.operators.rollup import DAILY_COLUMNS, daily_rollup
 from tidewise.sources.readings import clean_readings, quarantine_readings
-from tidewise.streaming import incremental, ingest, rollup
+from tidewise.plans import streams
+from tidewise.streaming import incremental, ingest, rollup, upsert
 from tidewise.operators.features import daily_features
 from tidewise.schemas import DAILY_FEATURE_COLUMNS
 
@@ -74,3 +75,26 @@ def test_incremental_features_match_full_recompute(spark, root):
     got = incremental.current_features(spark, state)
     want = daily_features(daily_rollup(raw)).select(*DAILY_FEATURE_COLUMNS)
     assert normalize(got.collect(), 8) == normalize(want.collect(), 8)
+
+
+def test_feed_stored_as_a_folder_and_restart(spark, root, tmp_path):
+    feed = spark.read.parquet(f"{root}/sf0.001/tide_readings.parquet").limit(3000).cache()
+    folder, out = str(tmp_path / "tide_readings.parquet"), str(tmp_path / "out")
+    feed.repartition(3).write.parquet(folder)
+    assert streams.streaming_ingest_readings(spark, str(tmp_path)).count() == feed.where("station_name IS NOT NULL").count()
+    rollup.run_daily_rollup(spark, folder, f"{out}/daily", f"{out}/state")
+    feed.repartition(2).write.mode("append").parquet(folder)
+    rollup.run_daily_rollup(spark, folder, f"{out}/daily", f"{out}/state")
+    days = feed.where("station_name IS NOT NULL").selectExpr("station_name", "to_date(obs_time)").distinct().count()
+    assert rollup.daily_table(spark, f"{out}/daily").count() == days
+
+
+def test_batch_that_stopped_while_publishing_is_replayed_whole(spark, tmp_path):
+    table, rows = str(tmp_path / "table"), "SELECT '{}' AS station_name, date'2024-01-0{}' AS date, {} AS v"
+    upsert.upsert_by_day(spark.sql(rows.format("a", 1, 1)), table, f"{tmp_path}/staging/0")
+    update = spark.sql(rows.format("a", 2, 2))
+    upsert.upsert_by_day(update, table, f"{tmp_path}/staging/1")
+    # As if the second batch had stopped with its month half replaced.
+    update.limit(0).withColumn("month_part", F.lit("2024-01")).write.mode("overwrite").partitionBy("month_part").parquet(table)
+    upsert.upsert_by_day(update, table, f"{tmp_path}/staging/1")
+    assert sorted(r.v for r in upsert.read_table(spark, table).collect()) == [1, 2]

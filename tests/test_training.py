@@ -79,9 +79,9 @@ def test_fit_is_deterministic(spark, trained):
     examples = spark.read.parquet(f"{run.forecaster.bundle_dir}/examples")
     train = gb.ml_frame(examples.where("not is_val"), 2.0).cache()
     val = gb.ml_frame(examples.where("is_val")).cache()
-    seed = gb.trial_seeds(42, 1)[0]
-    a = gb.fit_trial(train, val, gb.trial_params(seed), seed, max_rounds=3)
-    b = gb.fit_trial(train, val, gb.trial_params(seed), seed, max_rounds=3)
+    seed, params = gb.search_trials(42, 1)[0]
+    a = gb.fit_trial(train, val, params, seed, max_rounds=3)
+    b = gb.fit_trial(train, val, params, seed, max_rounds=3)
     pa = [r.y_prob for r in a.probability(val, keep=["hist_start", "station_name"])
           .orderBy("station_name", "hist_start").collect()]
     pb = [r.y_prob for r in b.probability(val, keep=["hist_start", "station_name"])
@@ -94,14 +94,18 @@ def test_prefix_trees_equal_a_shorter_fit(spark, trained):
     examples = spark.read.parquet(f"{run.forecaster.bundle_dir}/examples")
     train = gb.ml_frame(examples.where("not is_val"), 2.0).cache()
     val = gb.ml_frame(examples.where("is_val")).cache()
-    params = gb.trial_params(5)
-    long = gb.classifier(params, 4, 5, 100).fit(train)
-    short = gb.classifier(params, 2, 5, 100).fit(train)
-    keys = ["station_name", "hist_start"]
-    a = {(r[0], r[1]): r.y_prob for r in gb.prefix_probability(long, val, 2, keep=keys).collect()}
-    b = {(r[0], r[1]): r.y_prob for r in gb.positive_probability(short, val, keep=keys).collect()}
-    assert a.keys() == b.keys()
-    assert all(abs(a[k] - b[k]) < 1e-9 for k in a)
+    params = gb.search_trials(5, 1)[0][1]
+    long = gb.classifier(params, 4, 5, 100).fit(train).evaluateEachIteration(val)
+    short = gb.classifier(params, 2, 5, 100).fit(train).evaluateEachIteration(val)
+    assert all(abs(x - y) < 1e-9 for x, y in zip(long, short)) and len(short) == 2
+
+
+def test_fit_ends_before_its_limit(spark):
+    # Labels that no feature explains: the validation loss soon stops falling.
+    rows = spark.range(120).selectExpr("array(float(id % 7), float(id % 5)) AS features", "int(hash(id) % 2 = 0) AS label")
+    train = gb.ml_frame(rows, 1.0).cache()
+    fit = gb.fit_trial(train, gb.ml_frame(rows.selectExpr("features", "1 - label AS label")), gb.search_trials(1, 1)[0][1], 1, max_rounds=1000, patience=2)
+    assert fit.rounds_trained == fit.best_iter + 2 < 100 and fit.model.getNumTrees == fit.best_iter
 
 
 def test_scoring_and_roundtrip(spark, trained):

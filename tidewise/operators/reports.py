@@ -21,9 +21,7 @@ def _keyed(readings: DataFrame) -> DataFrame:
 def data_coverage_report(readings: DataFrame) -> DataFrame:
     """Per gauge: time span, rows, present and missing values, days, valued days, repeats."""
     present = nan_to_null("sea_level").isNotNull()
-    # One shuffle by (gauge, day) serves both the per-time and the per-day level.
-    keyed = (_keyed(readings).withColumn("date", F.to_date("obs_time"))
-             .repartition("station_name", "date"))
+    keyed = _keyed(readings).withColumn("date", F.to_date("obs_time"))
     per_time = (keyed.groupBy("station_name", "date", "obs_time")
                 .agg(F.count("*").alias("rows"), F.count_if(present).alias("present")))
     per_day = (per_time.groupBy("station_name", "date")
@@ -54,8 +52,7 @@ def station_gap_report(readings: DataFrame) -> DataFrame:
 def duplicate_readings_report(readings: DataFrame) -> DataFrame:
     """Gauge times reported more than once: exact re-sends versus corrections."""
     lvl = nan_to_null("sea_level")
-    # One shuffle by (gauge, time) serves both the distinct-row and the per-time level.
-    distinct_rows = (_keyed(readings).repartition("station_name", "obs_time")
+    distinct_rows = (_keyed(readings)
                      .groupBy("station_name", "obs_time", "latitude", "longitude", "sea_level")
                      .agg(F.count("*").alias("copies")))
     return (distinct_rows.groupBy("station_name", "obs_time").agg(

@@ -47,7 +47,7 @@ from tidewise.session import checkpoint_root
 
 log = logging.getLogger("tidewise.forecaster")
 
-MODEL_TYPE = "mllib_gbt_randomsearch_ensemble_calibrated"
+MODEL_TYPE = "boosted_tree_ensemble"
 KEY_COLS = ["station_name", "hist_start"]
 
 
@@ -64,6 +64,7 @@ class SearchConfig:
     max_rounds: int = gb.MAX_ROUNDS
     patience: int = gb.PATIENCE
     parallelism: int = 8
+    space: tuple[gb.Draw, ...] = gb.SEARCH_SPACE
 
 
 @dataclass
@@ -139,10 +140,11 @@ def train(spark: SparkSession, readings: DataFrame, official: DataFrame | None,
     n_train = train_ml.count()
     val_ml.count()
 
-    seeds = gb.trial_seeds(config.seed, config.trials)
+    drawn = gb.search_trials(config.seed, config.trials, config.space)
 
     def run_trial(t: int) -> gb.TrialFit:
-        fit = gb.fit_trial(train_ml, val_ml, gb.trial_params(seeds[t]), seeds[t], t,
+        seed, params = drawn[t]
+        fit = gb.fit_trial(train_ml, val_ml, params, seed, t,
                            config.max_rounds, config.patience, n_train)
         scores = fit.probability(val_ml, keep=[*KEY_COLS, "label"])
         scores.write.mode("overwrite").parquet(f"{bundle_dir}/trial_scores/trial={t}")

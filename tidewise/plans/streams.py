@@ -1,6 +1,6 @@
 """Streaming and incremental jobs over the readings feed of a data folder.
 
-Each registered run streams the feed file of the data folder into a fresh
+Each run streams the feed table of the data folder, a file or a folder of files, into a fresh
 folder under the checkpoint root and returns the resulting table; the library
 functions in :mod:`tidewise.streaming` take explicit source, table and
 checkpoint locations for long-running use and restarts.
@@ -12,28 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewise.plans import inputs
 from tidewise.plans import sql_parts as S
-from tidewise.session import run_folder
+from tidewise.session import run_folder, table_path
 from tidewise.streaming import incremental, ingest, rollup
 
-FEED_FILE = "tide_readings.parquet"
+FEED = "tide_readings"
 
 
 def streaming_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream-ingest")
-    ingest.run_ingest(spark, data_dir, f"{out}/tables", f"{out}/checkpoint", file_glob=FEED_FILE)
+    ingest.run_ingest(spark, table_path(data_dir, FEED), f"{out}/tables", f"{out}/checkpoint")
     return ingest.ingested(spark, f"{out}/tables")[0]
 
 
 def streaming_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream-daily")
-    rollup.run_daily_rollup(spark, data_dir, f"{out}/daily", f"{out}/checkpoint", file_glob=FEED_FILE)
+    rollup.run_daily_rollup(spark, table_path(data_dir, FEED), f"{out}/daily", f"{out}/checkpoint")
     return rollup.daily_table(spark, f"{out}/daily")
 
 
 def streaming_exceedance_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream-flags")
-    rollup.run_exceedance_flags(spark, data_dir, inputs.official(spark, data_dir), f"{out}/flags",
-                                f"{out}/checkpoint", file_glob=FEED_FILE)
+    rollup.run_exceedance_flags(spark, table_path(data_dir, FEED), inputs.official(spark, data_dir), f"{out}/flags",
+                                f"{out}/checkpoint")
     return rollup.flags_table(spark, f"{out}/flags")
 
 

@@ -1,10 +1,8 @@
 """Training and serving jobs.
 
-The recipe's own settings (80 trials of up to 15,000 rounds with a patience of
-350) are the defaults of :class:`SearchConfig`.  MLlib grows one tree per
-round with several distributed passes, so the registered jobs run the full 80
-trials with each trial capped at ``SEARCH_ROUND_CAP`` rounds; the refits keep
-their floor of 50 rounds.  A finished bundle is reused by every job that reads
+Every job takes a :class:`SearchConfig`; its defaults are the recipe's own settings, 80 trials of
+up to 15,000 rounds with a patience of 350.  MLlib grows one tree per round with several distributed
+passes, so a full search takes hours.  A finished bundle is reused by every job that reads
 the same inputs with the same settings.
 """
 
@@ -23,8 +21,6 @@ from tidewise.plans import sql_parts as S
 from tidewise.plans.examples import example_set, split_set
 from tidewise.session import run_folder
 
-SEARCH_ROUND_CAP = 4
-REGISTERED_SEARCH = fc.SearchConfig(max_rounds=SEARCH_ROUND_CAP)
 
 
 def _readings_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +31,7 @@ def _archive_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_jobs.load_archive_hourly(spark, data_dir)
 
 
-def readings_bundle(spark: SparkSession, data_dir: str, config: fc.SearchConfig = REGISTERED_SEARCH):
+def readings_bundle(spark: SparkSession, data_dir: str, config: fc.SearchConfig = fc.SearchConfig()):
     return fc.trained_bundle(spark, "readings", data_dir, config, _readings_source)
 
 
@@ -44,57 +40,57 @@ def _manifest_frame(spark: SparkSession, forecaster: fc.Forecaster) -> DataFrame
         .select(*fc.MANIFEST_COLUMNS)
 
 
-def train_forecaster_from_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_forecaster_from_readings(spark: SparkSession, data_dir: str, config: fc.SearchConfig = fc.SearchConfig()) -> DataFrame:
     """Train from hourly readings and official thresholds; the bundle's manifest row."""
-    forecaster, _ = readings_bundle(spark, data_dir)
+    forecaster, _ = readings_bundle(spark, data_dir, config)
     return _manifest_frame(spark, forecaster)
 
 
-def train_forecaster_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_forecaster_from_archive(spark: SparkSession, data_dir: str, config: fc.SearchConfig = fc.SearchConfig()) -> DataFrame:
     """Train from the unpivoted, gap-filled archive matrices; the bundle's manifest row."""
-    forecaster, _ = fc.trained_bundle(spark, "archive", data_dir, REGISTERED_SEARCH, _archive_source)
+    forecaster, _ = fc.trained_bundle(spark, "archive", data_dir, config, _archive_source)
     return _manifest_frame(spark, forecaster)
 
 
-def fit_single_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_single_trial(spark: SparkSession, data_dir: str, config: fc.SearchConfig = fc.SearchConfig()) -> DataFrame:
     """One class-weighted fit (the first draw of the seeded search) scored on validation."""
-    cfg = REGISTERED_SEARCH
+    cfg = config
     split = split_set(example_set(spark, data_dir), cfg.val_frac)
     weights = reports.class_weights(split).first()
     train_ml = gb.ml_frame(split.where(~F.col("is_val")), weights["pos_weight_train"]).cache()
     val_ml = gb.ml_frame(split.where(F.col("is_val"))).cache()
-    seed = gb.trial_seeds(cfg.seed, 1)[0]
-    fit = gb.fit_trial(train_ml, val_ml, gb.trial_params(seed), seed, 0, cfg.max_rounds, cfg.patience)
+    seed, params = gb.search_trials(cfg.seed, 1, cfg.space)[0]
+    fit = gb.fit_trial(train_ml, val_ml, params, seed, 0, cfg.max_rounds, cfg.patience)
     return (fit.probability(val_ml, keep=["station_name", "hist_start", "label"])
             .withColumn("best_iter", F.lit(fit.best_iter).cast("int")))
 
 
-def random_search_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    forecaster, _ = readings_bundle(spark, data_dir)
+def random_search_trials(spark: SparkSession, data_dir: str, config: fc.SearchConfig = fc.SearchConfig()) -> DataFrame:
+    forecaster, _ = readings_bundle(spark, data_dir, config)
     return forecaster.table(spark, "trials")
 
 
-def trial_validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    forecaster, _ = readings_bundle(spark, data_dir)
+def trial_validation_scores(spark: SparkSession, data_dir: str, config: fc.SearchConfig = fc.SearchConfig()) -> DataFrame:
+    forecaster, _ = readings_bundle(spark, data_dir, config)
     return forecaster.table(spark, "trial_scores").select(
         F.col("trial").cast("int"), "station_name", "hist_start", "label", "y_prob")
 
 
-def refit_full_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    forecaster, _ = readings_bundle(spark, data_dir)
+def refit_full_ensemble(spark: SparkSession, data_dir: str, config: fc.SearchConfig = fc.SearchConfig()) -> DataFrame:
+    forecaster, _ = readings_bundle(spark, data_dir, config)
     return forecaster.table(spark, "refits")
 
 
-def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    forecaster, _ = readings_bundle(spark, data_dir)
+def early_stopping_curve(spark: SparkSession, data_dir: str, config: fc.SearchConfig = fc.SearchConfig()) -> DataFrame:
+    forecaster, _ = readings_bundle(spark, data_dir, config)
     return forecaster.table(spark, "curves")
 
 
-def ensemble_station_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensemble_station_metrics(spark: SparkSession, data_dir: str, config: fc.SearchConfig = fc.SearchConfig()) -> DataFrame:
     """Per gauge: validation confusion counts and F1, accuracy and MCC at 0.5 of the trained
     top-k ensemble after the calibration shift."""
     from tidewise.operators import evaluation as ev
-    forecaster, _ = readings_bundle(spark, data_dir)
+    forecaster, _ = readings_bundle(spark, data_dir, config)
     scores = forecaster.table(spark, "trial_scores")
     kept = forecaster.table(spark, "refits").select("rank", "trial")
     ens = ev.ensemble_mean(scores, kept)
@@ -130,19 +126,19 @@ def scoring_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
                               inputs.scoring_index(spark, data_dir))
 
 
-def score_requested_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None
-                            ) -> DataFrame:
+def score_requested_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            config: fc.SearchConfig = fc.SearchConfig()) -> DataFrame:
     """Load the saved bundle, score every request and write ``id,y_prob`` as CSV."""
-    trained, _ = readings_bundle(spark, data_dir)
+    trained, _ = readings_bundle(spark, data_dir, config)
     forecaster = fc.load(spark, trained.bundle_dir)
     preds = fc.score(forecaster, spark, inputs.recent_readings(spark, data_dir),
                      inputs.scoring_index(spark, data_dir))
     return fc.write_predictions(preds, out_dir or run_folder(spark, "predictions"))
 
 
-def bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def bundle_roundtrip(spark: SparkSession, data_dir: str, config: fc.SearchConfig = fc.SearchConfig()) -> DataFrame:
     """Save the bundle, load it back, and score with both the in-memory and loaded models."""
-    trained, _ = readings_bundle(spark, data_dir)
+    trained, _ = readings_bundle(spark, data_dir, config)
     saved = fc.save(spark, trained, run_folder(spark, "bundle-copy"))
     loaded = fc.load(spark, saved.bundle_dir)
     if loaded.manifest != trained.manifest:

@@ -17,12 +17,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidewise.functions.columns import nan_to_null
 from tidewise.operators.features import daily_features
 from tidewise.operators.rollup import DAILY_COLUMNS
 from tidewise.schemas import DAILY_FEATURE_COLUMNS
+from tidewise.session import path_exists
 
 KEYS = ["station_name", "date"]
 
@@ -79,10 +79,9 @@ def finalize_partials(partials: DataFrame) -> DataFrame:
 
 
 def _progress(spark: SparkSession, state_dir: str) -> list:
-    try:
-        return [r.asDict() for r in spark.read.json(f"{state_dir}/progress").orderBy("version").collect()]
-    except AnalysisException:
+    if not path_exists(spark, f"{state_dir}/progress"):
         return []
+    return [r.asDict() for r in spark.read.json(f"{state_dir}/progress").orderBy("version").collect()]
 
 
 def apply_increment(spark: SparkSession, state_dir: str, name: str, readings: DataFrame) -> int:

@@ -3,14 +3,16 @@
 A micro-batch carries the new full value of every (gauge, day) it touched.
 Only the months it touches are rewritten: their current rows are merged with
 the batch (the batch wins on equal keys), staged, and written back with
-dynamic partition overwrite.  Replaying a batch gives the same table.
+dynamic partition overwrite.  Replaying a batch gives the same table, also when the
+first attempt stopped halfway through writing back: ``staging`` must be one folder per batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from tidewise.session import path_exists
 
 KEYS = ["station_name", "date"]
 
@@ -26,12 +28,13 @@ def upsert_by_day(updates: DataFrame, table: str, staging: str) -> None:
     if not months:
         updates.unpersist()
         return
-    try:
-        current = spark.read.parquet(table).where(F.col("month_part").isin(months))
-        merged = current.join(updates.select(*KEYS), KEYS, "left_anti").unionByName(updates)
-    except AnalysisException:
+    # A complete staged copy means that an earlier run of this batch stopped while publishing it.
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
         merged = updates
-    merged.write.mode("overwrite").partitionBy("month_part").parquet(staging)
+        if path_exists(spark, table):
+            current = spark.read.parquet(table).where(F.col("month_part").isin(months))
+            merged = current.join(updates.select(*KEYS), KEYS, "left_anti").unionByName(updates)
+        merged.write.mode("overwrite").partitionBy("month_part").parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month_part").parquet(table))
     updates.unpersist()
