@@ -96,20 +96,19 @@ def word_margins(codes: np.ndarray, bounds: np.ndarray, table: np.ndarray, offse
     return np.add.reduceat(value, bounds[:-1]) / _norms(np.diff(bounds), decay) + offset
 
 
-def features(words: list[tuple[int, ...]], decay: float) -> tuple[np.ndarray, np.ndarray]:
-    """Normalised subsequence weights, one row per word, and the subsequences that occur."""
+def features(words: list[tuple[int, ...]], decay: float, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Normalised subsequence weights, one row per word, and their columns: ``known`` ones, or all that occur."""
     bounds = np.cumsum([0, *map(len, words)])
     codes = np.array([c for w in words for c in w], np.int64)
     owner = np.repeat(np.arange(len(words)), np.diff(bounds))
-    rows, columns, values = [], [], []
-    for inside, code, weight in _subsequences(codes, bounds, decay):
-        rows.append(owner[:len(code)][inside])
-        columns.append(code[inside])
-        values.append(np.full(int(inside.sum()), weight))
-    seen, column = np.unique(np.concatenate(columns), return_inverse=True)
-    dense = np.zeros((len(words), len(seen)), np.float32)
-    np.add.at(dense, (np.concatenate(rows), column), np.concatenate(values))
-    return dense / _norms(np.diff(bounds), decay)[:, None], seen
+    found = [(owner[:len(code)][inside], code[inside], np.full(int(inside.sum()), weight))
+             for inside, code, weight in _subsequences(codes, bounds, decay)]
+    row, code, value = (np.concatenate(x) for x in zip(*found))
+    columns = np.unique(code) if known is None else known
+    there = np.isin(code, columns)
+    dense = np.zeros((len(words), len(columns)), np.float32)
+    np.add.at(dense, (row[there], np.searchsorted(columns, code[there])), value[there])
+    return dense / _norms(np.diff(bounds), decay)[:, None], columns
 
 
 def train_machine(positive: list[tuple[int, ...]], negative: list[tuple[int, ...]], config: ToxicityConfig) -> tuple[np.ndarray, float]:
@@ -117,14 +116,15 @@ def train_machine(positive: list[tuple[int, ...]], negative: list[tuple[int, ...
     rng = np.random.default_rng(config.seed)
     words = positive + negative
     y = np.r_[np.ones(len(positive)), -np.ones(len(negative))]
-    phi, seen = features(words, config.decay)
     half = config.landmarks // 2
     marks = np.r_[rng.permutation(len(positive))[:half], len(positive) + rng.permutation(len(negative))[:half]]
-    kernel = phi[marks] @ phi[marks].T
+    phi, seen = features([words[k] for k in marks], config.decay)
+    kernel = phi @ phi.T
     values, vectors = np.linalg.eigh(kernel.astype(float))
     keep = values > 1e-4 * values.max()
     root = vectors[:, keep] / np.sqrt(values[keep])
-    x = phi @ phi[marks].T @ root
+    # Subsequences that no landmark has add nothing, and a few words at a time keep the driver small.
+    x = np.concatenate([features(words[k:k + 500], config.decay, seen)[0] @ phi.T @ root for k in range(0, len(words), 500)])
     weight, offset = np.zeros(x.shape[1]), 0.0
     cost = np.where(y > 0, 0.5 / max(len(positive), 1), 0.5 / max(len(negative), 1)) * len(words)
     penalty, step = 1e-4, 0
@@ -137,7 +137,7 @@ def train_machine(positive: list[tuple[int, ...]], negative: list[tuple[int, ...
             weight = (1 - rate * penalty) * weight + rate * (push @ x[wrong])
             offset += 0.1 * rate * push.sum()
     table = np.zeros(LETTERS ** 3, np.float32)
-    table[seen] = phi[marks].T @ (root @ weight)
+    table[seen] = phi.T @ (root @ weight)
     return table, float(offset)
 
 
