@@ -29,7 +29,7 @@ class Curriculum:
     schedules: tuple[tuple[float, ...], ...] = ((8.0, 5.0, 2.0), (1.0, 2.0, 3.0), (0.5, 1.0, 1.5))
     share: float = 1.5
     most: float = 2.0
-    bucket_rows: int = 200_000
+    bucket_rows: int = 5_000
     seed: int = 17
 
     def areas(self, k: int) -> list[float]:
