@@ -228,6 +228,52 @@ def test_exact_median_and_quantile(spark):
     assert exact_median_value(empty, "v") is None
 
 
+@pytest.fixture
+def spread(spark):
+    """Small shuffles keep all their partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield spark
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+@pytest.mark.parametrize("values", [
+    [float(x % 17) for x in range(100)],
+    [float(x) for x in range(101)],
+    [2.0] * 60 + [1.0] * 40 + [9.0],
+    [1.0] * 50 + [3.0] * 50,
+    [-5.0, 1e300, float("inf"), 0.0],
+])
+def test_order_statistics_over_several_ranges(spread, values):
+    df = spread.createDataFrame([(x,) for x in values] + [(None,)] * 3, "v double")
+    ranked = sorted(values)
+    n = len(ranked)
+    assert exact_median_value(df, "v") == (ranked[(n - 1) // 2] + ranked[n // 2]) / 2
+    at = 0.3 * (n - 1)
+    low, high = ranked[math.floor(at)], ranked[math.ceil(at)]
+    assert exact_quantile_value(df, "v", 0.3) == pytest.approx(low + (high - low) * (at - math.floor(at)))
+
+
+def test_one_busy_day_is_filled_across_ranges(spread):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(start + dt.timedelta(seconds=i), "busy", float(i) if i % 97 == 50 else None) for i in range(2000)]
+    rows += [(start + dt.timedelta(days=i), "calm", 7.0 if i == 2 else None) for i in range(4)]
+    df = spread.createDataFrame(rows, "obs_time timestamp_ntz, station_name string, sea_level double")
+    expected, last = {}, {"busy": 50.0, "calm": 7.0}
+    for time, name, value in rows:
+        last[name] = value if value is not None else last[name]
+        expected[name, time] = last[name]
+    got = {(r.station_name, r.obs_time): r.filled_level for r in fill_forward_backward(df).collect()}
+    assert got == expected
+
+
+def test_reports_combine_rows_before_the_first_shuffle(spark):
+    readings = spark.createDataFrame([], "obs_time timestamp_ntz, station_name string, latitude double, "
+                                         "longitude double, sea_level double")
+    for report in (reports.data_coverage_report, reports.duplicate_readings_report):
+        plan = report(readings)._jdf.queryExecution().sparkPlan().toString()
+        assert "partial_count" in plan and "RepartitionBy" not in report(readings)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_refit_rounds_and_seeds():
     assert [gb.refit_rounds(b) for b in (1, 100, 333)] == [52, 105, 349]
     assert gb.refit_seed(42, 1) == 42 + 9999 + 101

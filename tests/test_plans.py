@@ -88,3 +88,8 @@ def test_window_count_and_split_laws(spark, sizes):
         if n_val:
             assert (part.where("not is_val").agg(F.max("future_start")).first()[0]
                     < part.where("is_val").agg(F.min("future_start")).first()[0])
+
+
+def test_label_reports_write_no_vectors(spark, root):
+    found = examples.example_set(spark, f"{root}/sf0.001").windows.columns
+    assert "label" in found and "features" not in found

@@ -146,7 +146,7 @@ def test_serving_vectors_equal_training_examples(spark, root):
     from tidewise.plans import inputs
     from tidewise.plans.training import serving_state
     data = os.path.join(root, "sf0.001")
-    examples = ex.example_set(spark, data).examples.select("station_name", "hist_start", "features")
+    examples = ex.example_set(spark, data, vectors=True).examples.select("station_name", "hist_start", "features")
     index = examples.select(F.monotonically_increasing_id().alias("id"), "station_name",
                             F.to_date("hist_start").alias("hist_start"))
     state = serving_state(spark, data)

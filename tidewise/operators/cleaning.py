@@ -3,16 +3,16 @@
 A busy gauge, or a group of repeated copies, may hold a large share of all
 rows, so filling never sorts one gauge's record, or one copy group, in one
 task.  Copies collapse into one row per gauge and time by partial aggregation;
-times are filled inside (gauge, day) buckets; each bucket's first and last
-value is carried across buckets by a window over the much smaller bucket
-table; only rows that miss a value are joined back to the filled times.
+times are dealt out in ranges, which split even a single busy day, and filled
+inside them; each range's first and last value is carried across ranges; only
+rows that miss a value are joined back to the filled times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewise.functions.columns import nan_to_null
@@ -21,8 +21,7 @@ from tidewise.session import cut_lineage
 
 
 def fill_forward_backward(df: DataFrame, value: str = "sea_level", out: str = "filled_level",
-                          key: str = "station_name", order: Sequence[str] = ("obs_time",),
-                          bucket: Column | None = None) -> DataFrame:
+                          key: str = "station_name", order: Sequence[str] = ("obs_time",)) -> DataFrame:
     """Fill ``value`` per ``key`` in ``order``: last present value at or before the row,
     else the first present value of the key.  Adds no rows; present values stay.
 
@@ -31,31 +30,31 @@ def fill_forward_backward(df: DataFrame, value: str = "sea_level", out: str = "f
     value reported at the same time; among several, the largest.
 
     Steps: (1) one row per key and time, so repeated copies collapse map-side
-    before any shuffle; (2) forward fill inside ``bucket`` (default: the calendar
-    day of the first order column); (3) each bucket's first and last value,
-    carried across buckets by a window over the much smaller bucket table;
-    (4) only rows that miss a value are joined to the filled times.
+    before any shuffle, written in ranges of key and time of about equal size;
+    (2) forward fill inside each range; (3) each range's first and last value per
+    key, carried across ranges by a window over that much smaller table; (4) only
+    rows that miss a value are joined to the filled times.
     """
     order = list(order)
-    bucket = bucket if bucket is not None else F.to_date(F.col(order[0]))
     cols = [c for c in df.columns if c != out]
     d = df.withColumn("_v", nan_to_null(value))
-    times = (d.groupBy(key, *order).agg(F.max("_v").alias("_tv"))
-             .withColumn("_bucket", bucket))
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(
+    times = cut_lineage(d.groupBy(key, *order).agg(F.max("_v").alias("_tv"))
+                        .repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()), "times")
+    in_range = Window.partitionBy(key, "_range").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    times = times.withColumn("_ff", F.last("_tv", ignorenulls=True).over(in_bucket))
-    at = F.when(F.col("_tv").isNotNull(), F.struct(*[F.col(c) for c in order]))
-    buckets = times.groupBy(key, "_bucket").agg(
-        F.min_by("_tv", at).alias("_first"), F.max_by("_tv", at).alias("_last"))
-    across = Window.partitionBy(key).orderBy("_bucket")
-    buckets = buckets.select(
-        key, "_bucket",
+    time = F.struct(*order)
+    at = F.when(F.col("_tv").isNotNull(), time)
+    ranges = times.groupBy(key, "_range").agg(
+        F.min(time).alias("_from"), F.min_by("_tv", at).alias("_first"), F.max_by("_tv", at).alias("_last"))
+    across = Window.partitionBy(key).orderBy("_from")
+    ranges = ranges.select(
+        key, "_range",
         F.last("_last", ignorenulls=True).over(
             across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
         F.first("_first", ignorenulls=True).over(
             across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_lead"))
-    fills = (times.join(buckets, [key, "_bucket"], "left")
+    fills = (times.withColumn("_ff", F.last("_tv", ignorenulls=True).over(in_range))
+             .join(ranges, [key, "_range"], "left")
              .select(key, *order, F.coalesce("_ff", "_carry", "_lead").alias("_fill")))
     kept = d.where(F.col("_v").isNotNull()).select(*cols, F.col("_v").alias(out))
     missing = (d.where(F.col("_v").isNull()).join(fills, [key, *order], "left")

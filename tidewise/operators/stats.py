@@ -1,10 +1,9 @@
 """Global order statistics that stay distributed.
 
 Spark's exact ``median`` merges every distinct value of a column in one task.
-:func:`exact_quantile_value` instead narrows a bracket around the wanted
-ranks with approximate quantile sketches (bounded size), counts the rows below
-the bracket, and ranks only the distinct values left inside it.  Only a few
-scalars reach the driver.
+Here distinct values are counted and dealt out by range, each range reports how
+many rows it holds, and only the range with the wanted rank is put in order.
+The driver sees one small row per range.
 """
 
 from __future__ import annotations
@@ -14,61 +13,52 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest bracket (rows) that is ranked exactly in the final step.
-FINAL_BRACKET_ROWS = 2_000_000
-SKETCH_ACCURACY = 10_000
 
+def _value_ranges(vals: DataFrame) -> list:
+    """(low, high, rows) of consecutive ranges that cover all values, one per shuffle partition."""
+    dealt = vals.groupBy("v").count().repartitionByRange("v").withColumn("part", F.spark_partition_id())
+    ranges = dealt.groupBy("part").agg(F.min("v").alias("low"), F.max("v").alias("high"), F.sum("count").alias("rows"))
+    return sorted(ranges.collect(), key=lambda r: (math.isnan(r.low), r.low))
 
-def _values(df: DataFrame, column: str) -> DataFrame:
-    return df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
 
-
-def _select_ranks(vals: DataFrame, n: int, k1: int, k2: int) -> tuple[float, float]:
-    """Values at 0-based ranks k1 <= k2 of the sorted column."""
+def _at_ranks(df: DataFrame, column: str, ranks) -> tuple[int, float, float] | None:
+    """(rows, x1, x2): the values at the two neighbouring 0-based ranks that ``ranks`` gives for a row count."""
     v = F.col("v")
-    lo, hi, below, inside = -math.inf, math.inf, 0, n
-    margin = 4.0 / SKETCH_ACCURACY
-    while inside > FINAL_BRACKET_ROWS:
-        sub = vals.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
-        q1 = max(0.0, (k1 - below) / inside - margin)
-        q2 = min(1.0, (k2 - below) / inside + margin)
-        new_lo, new_hi = sub.agg(F.percentile_approx("v", [q1, q2], SKETCH_ACCURACY)).first()[0]
-        c = sub.agg(F.count_if(v < F.lit(new_lo)).alias("b"),
-                    F.count_if((v >= F.lit(new_lo)) & (v <= F.lit(new_hi))).alias("i")).first()
-        nb, ni = below + c["b"], c["i"]
-        if nb > k1 or nb + ni <= k2 or ni >= inside:
-            break  # the sketch missed or made no progress: rank the current bracket
-        lo, hi, below, inside = new_lo, new_hi, nb, ni
-    bracket = vals.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
-    counts = bracket.groupBy("v").count()
-    cum = counts.select("v", F.sum("count").over(
-        Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"))
-    row = cum.agg(
-        F.min(F.when(F.col("cum") + F.lit(below) > F.lit(k1), v)).alias("x1"),
-        F.min(F.when(F.col("cum") + F.lit(below) > F.lit(k2), v)).alias("x2")).first()
-    return float(row["x1"]), float(row["x2"])
+    vals = df.select(F.col(column).cast("double").alias("v")).where(v.isNotNull())
+    ranges = _value_ranges(vals)
+    n = sum(r.rows for r in ranges)
+    if n == 0:
+        return None
+    k1, k2 = ranks(n)
+    before, below, hit = 0, 0, []
+    for r in ranges:
+        if before <= k2 and before + r.rows > k1:
+            below = below if hit else before
+            hit.append(r)
+        before += r.rows
+    counts = vals.where((v >= hit[0].low) & (v <= hit[-1].high)).groupBy("v").count()
+    upto = F.sum("count").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)) + below
+    row = counts.select("v", upto.alias("upto")).agg(
+        F.min(F.when(F.col("upto") > k1, v)).alias("x1"), F.min(F.when(F.col("upto") > k2, v)).alias("x2")).first()
+    return n, row.x1, row.x2
 
 
 def exact_quantile_value(df: DataFrame, column: str, q: float) -> float | None:
     """Exact quantile, interpolated linearly at position ``q * (n - 1)``; None if empty.
 
-    Cache or checkpoint ``df`` first: it is scanned a few times.
+    Cache or checkpoint ``df`` first: it is scanned twice.
     """
-    vals = _values(df, column)
-    n = vals.count()
-    if n == 0:
+    found = _at_ranks(df, column, lambda n: (math.floor(q * (n - 1)), math.ceil(q * (n - 1))))
+    if found is None:
         return None
-    pos = q * (n - 1)
-    k1, k2 = int(math.floor(pos)), int(math.ceil(pos))
-    x1, x2 = _select_ranks(vals, n, k1, k2)
-    return x1 if k1 == k2 else x1 + (x2 - x1) * (pos - k1)
+    n, x1, x2 = found
+    return x1 if x1 == x2 else x1 + (x2 - x1) * (q * (n - 1) % 1)
 
 
 def exact_median_value(df: DataFrame, column: str) -> float | None:
     """Middle value, or the mean of the two middle values for an even count."""
-    vals = _values(df, column)
-    n = vals.count()
-    if n == 0:
+    found = _at_ranks(df, column, lambda n: ((n - 1) // 2, n // 2))
+    if found is None:
         return None
-    x1, x2 = _select_ranks(vals, n, (n - 1) // 2, n // 2)
+    n, x1, x2 = found
     return x1 if n % 2 == 1 else (x1 + x2) / 2.0

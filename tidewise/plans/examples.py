@@ -31,11 +31,16 @@ class ExampleSet:
 
 
 def build_example_set(prepared: inputs.Prepared, hist_days: int = win.HIST_DAYS,
-                      future_days: int = win.FUTURE_DAYS, require: bool = True) -> ExampleSet:
-    """Cut windows from prepared daily rows; raise when none survives the filter."""
+                      future_days: int = win.FUTURE_DAYS, require: bool = True,
+                      vectors: bool = True) -> ExampleSet:
+    """Cut windows from prepared daily rows; raise when none survives the filter.
+
+    Without ``vectors`` the model inputs are neither built nor written.
+    """
     vocab_size = prepared.vocabulary.count()
-    windows = cut_lineage(win.example_windows(prepared.features, prepared.resolved, vocab_size,
-                                              prepared.vocabulary, hist_days, future_days))
+    windows = win.example_windows(prepared.features, prepared.resolved, vocab_size,
+                                  prepared.vocabulary, hist_days, future_days)
+    windows = cut_lineage(windows if vectors else windows.drop("features"))
     examples = windows.where(F.col("finite"))
     if require and examples.isEmpty():
         raise win.NoWindowsError(
@@ -44,8 +49,10 @@ def build_example_set(prepared: inputs.Prepared, hist_days: int = win.HIST_DAYS,
     return ExampleSet(prepared, windows, examples, vocab_size, hist_days, future_days)
 
 
-def example_set(spark: SparkSession, data_dir: str, require: bool = True) -> ExampleSet:
-    return build_example_set(inputs.prepare_tide(spark, data_dir), require=require)
+def example_set(spark: SparkSession, data_dir: str, require: bool = True,
+                vectors: bool = False) -> ExampleSet:
+    """The examples of the readings feed; reports on labels and splits need no ``vectors``."""
+    return build_example_set(inputs.prepare_tide(spark, data_dir), require=require, vectors=vectors)
 
 
 def split_set(es: ExampleSet, val_frac: float = win.VAL_FRAC) -> DataFrame:
@@ -78,7 +85,7 @@ def history_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_training_examples(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Labelled examples with flat float features, written as a table and read back."""
-    es = example_set(spark, data_dir)
+    es = example_set(spark, data_dir, vectors=True)
     out_dir = out_dir or run_folder(spark, "examples")
     es.examples.select(*EXAMPLE_COLUMNS).write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)

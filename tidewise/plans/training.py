@@ -55,7 +55,7 @@ def train_forecaster_from_archive(spark: SparkSession, data_dir: str, config: fc
 def fit_single_trial(spark: SparkSession, data_dir: str, config: fc.SearchConfig = fc.SearchConfig()) -> DataFrame:
     """One class-weighted fit (the first draw of the seeded search) scored on validation."""
     cfg = config
-    split = split_set(example_set(spark, data_dir), cfg.val_frac)
+    split = split_set(example_set(spark, data_dir, vectors=True), cfg.val_frac)
     weights = reports.class_weights(split).first()
     train_ml = gb.ml_frame(split.where(~F.col("is_val")), weights["pos_weight_train"]).cache()
     val_ml = gb.ml_frame(split.where(F.col("is_val"))).cache()
