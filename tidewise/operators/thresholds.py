@@ -85,16 +85,18 @@ SENSITIVITY_KS = (1.0, 1.5, 2.0, 2.5, 3.0)
 def fallback_k_sensitivity(daily: DataFrame, ks=SENSITIVITY_KS) -> DataFrame:
     """Per gauge and multiplier k: the fallback mean + k * std and the share of days above it.
 
-    One aggregation computes the gauge statistics; the multipliers are expanded
-    per gauge, and a second pass over the daily rows counts the flagged days.
+    ``daily`` is read twice: for the gauge statistics, and for the days above
+    every level, counted side by side.
     """
     stats = daily.groupBy("station_name").agg(F.avg("value").alias("_m"),
                                               F.stddev_samp("value").alias("_s"))
-    grid = stats.select("station_name", "_m", "_s",
-                        F.explode(F.array(*[F.lit(float(k)) for k in ks])).alias("k"))
-    levels = grid.select("station_name", "k", (F.col("_m") + F.col("k") * F.col("_s")).alias("fallback"))
-    per_day = daily.select("station_name", "value_max").join(levels, "station_name")
-    return (per_day.groupBy("station_name", "k", "fallback").agg(
-        F.count("*").alias("days"),
-        F.count_if(F.col("value_max") > F.col("fallback")).alias("flagged_days"))
-        .withColumn("flagged_share", F.col("flagged_days") / F.col("days")))
+    level = {float(k): F.col("_m") + F.lit(float(k)) * F.col("_s") for k in ks}
+    counts = (daily.select("station_name", "value_max").join(stats, "station_name")
+              .groupBy("station_name", "_m", "_s").agg(
+                  F.count("*").alias("days"),
+                  *[F.count_if(F.col("value_max") > at).alias(f"_above{i}") for i, at in enumerate(level.values())]))
+    per_k = F.inline(F.array(*[
+        F.struct(F.lit(k).alias("k"), at.alias("fallback"), F.col("days"), F.col(f"_above{i}").alias("flagged_days"))
+        for i, (k, at) in enumerate(level.items())]))
+    return (counts.select("station_name", per_k)
+            .withColumn("flagged_share", F.col("flagged_days") / F.col("days")))

@@ -10,6 +10,7 @@ from tidewise.operators.rollup import daily_rollup
 from tidewise.operators.windows import horizon_windows
 from tidewise.plans import inputs
 from tidewise.plans import sql_parts as S
+from tidewise.session import cut_lineage
 from tidewise.sources import thresholds as tf
 
 
@@ -27,7 +28,7 @@ def approx_percentile_thresholds(spark: SparkSession, data_dir: str) -> DataFram
 
 def fallback_k_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gauge, the fallback threshold and share of flagged days for k in 1, 1.5, 2, 2.5, 3."""
-    return thr.fallback_k_sensitivity(daily_rollup(inputs.tide_readings(spark, data_dir)))
+    return thr.fallback_k_sensitivity(cut_lineage(daily_rollup(inputs.tide_readings(spark, data_dir))))
 
 
 def resolve_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tidewise.plans import forecaster as fc
 from tidewise.plans import inputs
 from tidewise.plans import sql_parts as S
 from tidewise.plans.examples import example_set, split_set
-from tidewise.session import run_folder
+from tidewise.session import cut_lineage, run_folder
 
 
 
@@ -109,7 +109,7 @@ def serving_state(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """The serving tables a bundle carries (vocabulary, gauge statistics, history rows),
     built from the readings feed alone."""
     out_dir = out_dir or run_folder(spark, "serving")
-    daily = daily_rollup(inputs.clean_tide(spark, data_dir))
+    daily = cut_lineage(daily_rollup(inputs.clean_tide(spark, data_dir)))
     from tidewise.operators import features as feat
     from tidewise.operators.windows import series_vocabulary
     feat.series_stats(daily).select("station_name", "st_mean", "st_std") \
