@@ -18,6 +18,13 @@ def test_blocks_decode_and_join_inline_markup():
     assert blocks("<script>never closed <p>x") == [] and blocks("<!-- open <p>x") == []
 
 
+def test_head_without_an_end_tag():
+    start = "<html><head><meta charset=utf-8><title>T</title><link rel=x><style>p{}</style>"
+    for page in ("<body><p>a", "<BODY class=x><p>a</body>", "<p>a", "<img src=x>a", "\n a", "</head><body><p>a"):
+        assert [b.text for b in blocks(start + page)] == ["a"]
+    assert blocks(start + "<noscript><img src=x></noscript>\n<script>a</script>") == []
+
+
 def test_labeller_on_unseen_pages(labeller):
     made = training_pages(150, seed=99)
     found = labeller.probabilities([block_vectors(b) for b, _ in made])
@@ -33,6 +40,7 @@ PAGE = f"""<html><head><title>T</title></head><body><nav><ul><li><a href=/>Home<
 def test_whole_pages(spark, labeller):
     want = "Tides & harbours " + " ".join(b.text for b in blocks(ARTICLE))
     assert main_texts([PAGE, "", PAGE], labeller) == [want, "", want]
+    assert main_texts([PAGE.replace("</head>", "")], labeller) == [want]
     rows = [(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (2, None, None, "x"), (None, "v", "", "x")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
     assert sorted(map(tuple, got), key=str) == sorted([(1, "u", want, len(want))] * 2 + [(2, None, "", 0), (None, "v", "", 0)], key=str)

@@ -26,6 +26,7 @@ from tidewise.llm.labelled import sigmoid
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 HIDDEN = {"script", "style", "noscript", "template", "head", "svg", "iframe", "textarea", "select", "title"}
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 RAW = {"script", "style", "textarea", "title", "iframe"}
 EMPTY = {"br", "hr", "img", "meta", "link", "input", "source", "wbr", "area", "base", "col", "embed", "track"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
@@ -44,7 +45,10 @@ class Block:
 
 
 def blocks(page: str) -> list[Block]:
-    """The visible blocks of a page, in order, with character references decoded and white space made even."""
+    """The visible blocks of a page, in order, with character references decoded and white space made even.
+
+    The end tag of the head may be missing: text, or an element that cannot stand in a head, ends it.
+    """
     found: list[Block] = []
     stack: list[tuple[str, str]] = []
     parts: list[str] = []
@@ -62,6 +66,9 @@ def blocks(page: str) -> list[Block]:
     while True:
         tag = TAG.search(page, at)
         piece = page[at:tag.start() if tag else len(page)]
+        if stack and stack[-1][0] == "head" and (piece.strip() or tag and tag[2] and not tag[1] and tag[2].lower() not in IN_HEAD):
+            stack.pop()
+            hidden -= 1
         if piece and not hidden:
             if not parts or not any(not p.isspace() for p in parts):
                 path = tuple(s[1] for s in stack)
