@@ -34,3 +34,13 @@ def test_search_over_blocks_and_odd_rows(spark):
     want = brute([i for i, _ in rows], [np.array(v) for _, v in rows], 5)
     assert sorted(map(tuple, got)) == sorted((i, r, j, s) for i in range(0, 300, 7) for r, (j, s) in enumerate(want[i], 1))
     assert top_inner_products(table.limit(0), table, 5).collect() == []
+
+
+def test_repeated_query_rows(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, [int(x) for x in rng.integers(-9, 9, 4)]) for i in range(60)]
+    table = spark.createDataFrame(rows, "id long, vector array<long>")
+    asked = [rows[3], rows[3], rows[3], rows[8], (8, [1, 2, 3, 4])]
+    got = top_inner_products(table, spark.createDataFrame(asked, table.schema), 6, TreeConfig(block_rows=25, page_rows=8)).collect()
+    best = lambda i, q: [(i, r, j, -s) for r, (s, j) in enumerate(sorted((-int(np.dot(v, q)), j) for j, v in rows if j != i)[:6], 1)]
+    assert sorted(map(tuple, got)) == sorted(best(*rows[3]) + best(*rows[8]) + best(8, [1, 2, 3, 4]))

@@ -119,19 +119,24 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, config: T
     Both tables have ``id`` (long) and ``vector`` (array of whole numbers below 2**20).  Ties go to the smaller id.
     A row is never its own match: rows with the query's id are left out.  Null ids or vectors and vectors with
     null components take no part; only vectors of equal length are compared.  Fewer than k rows are all returned.
+    Repeated rows of ``queries`` are one query.  Rows that share an id but not the vector are queries of their own,
+    each with its k rows.
     """
-    def placed(table: DataFrame, rows: int, block: str) -> tuple[DataFrame, int]:
+    def usable(table: DataFrame) -> DataFrame:
         table = table.where("id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
-        table = cut_lineage(table.selectExpr("id", "transform(vector, x -> int(x)) AS vector", "size(vector) AS length"), block)
+        return table.selectExpr("id", "transform(vector, x -> int(x)) AS vector", "size(vector) AS length")
+
+    def placed(table: DataFrame, rows: int, block: str) -> tuple[DataFrame, int]:
+        table = cut_lineage(table, block)
         count = max(1, -(-table.count() // rows))
         return table.withColumn(block, F.expr(f"int(pmod(xxhash64(id), {count}))")), count
 
-    vectors, blocks = placed(vectors, config.block_rows, "block")
-    queries, batches = placed(queries, config.query_rows, "batch")
+    vectors, blocks = placed(usable(vectors), config.block_rows, "block")
+    queries, batches = placed(usable(queries).distinct().withColumn("query", F.monotonically_increasing_id()), config.query_rows, "batch")
     every = lambda name, count: F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
     vectors = vectors.select("id", "vector", "length", "block", every("batch", batches))
-    queries = queries.select("id", "vector", "length", every("block", blocks), "batch")
-    schema = "query_id long, id long, score long"
+    queries = queries.select("query", "id", "vector", "length", every("block", blocks), "batch")
+    schema = "query long, query_id long, id long, score long"
 
     def rows_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         column = table.column("vector").combine_chunks()
@@ -142,12 +147,13 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, config: T
             asked_ids, points = rows_of(asked)
             ids, scores = MTree(*rows_of(held), config).search(asked_ids, points, k)
             there = ids >= 0 if (held.column("id").to_numpy() >= 0).all() else np.isfinite(scores)
-            columns = np.repeat(asked_ids, there.sum(1)), ids[there], scores[there].astype(np.int64)
+            asked_rows = np.repeat(np.arange(len(asked_ids)), there.sum(1))
+            columns = asked.column("query").to_numpy()[asked_rows], asked_ids[asked_rows], ids[there], scores[there].astype(np.int64)
         else:
-            columns = (np.zeros(0, np.int64),) * 3
-        return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("query_id", "id", "score"), columns)})
+            columns = (np.zeros(0, np.int64),) * 4
+        return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("query", "query_id", "id", "score"), columns)})
 
     keys = ("block", "batch", "length")
     found = vectors.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(search, schema)
-    ranked = found.withColumn("rank", F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, id)"))
+    ranked = found.withColumn("rank", F.expr("row_number() OVER (PARTITION BY query ORDER BY score DESC, id)"))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
