@@ -25,6 +25,13 @@ def test_replies_follow_what_they_answer(spark):
     assert [r.quoted_lines for r in got] == [0, 0, 2, 2, 2, 1, 1, 1, 0]
 
 
+def test_deeper_levels_link_where_the_message_answered_is_missing(spark):
+    rows = [(1, 0, "a", "Is the pier open?"), (1, 1, "b", "Ask the harbour."), (1, 3, "c", ">> Is the pier open?\n> this message is missing\nThanks"),
+            (1, 4, "d", ">>> Is the pier open?\n>> Ask the harbour.\nOK"), (1, 5, "e", ">> Is the pier open?\n>> Ask the harbour.\n> Thanks\nBye")]
+    got = link_quotations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert {r.turn: r.path for r in got} == {0: [0], 1: [1], 3: [0, 3], 4: [1, 4], 5: [0, 3, 5]}
+
+
 def test_empty_table_and_long_thread(spark):
     schema = "conv_id long, turn int, role string, text string"
     assert link_quotations(spark.createDataFrame([], schema)).collect() == []

@@ -1,8 +1,8 @@
 """Reply-ordered conversations from messages that quote each other.
 
 Mail and forum messages repeat what they answer, each line marked with one ``>`` per
-level.  The quoted lines are hashed in a normal form and joined to the messages that
-said them first; the best match is the message answered.  Following these links gives
+level.  The quoted lines of all levels are hashed in a normal form and joined to the messages
+that said them first; the best match of the shallowest level is the message answered.  Following these links gives
 every message its path from the start of its thread, and sorting by path puts replies
 after what they answer.  Everything is DataFrame expressions and joins.
 """
@@ -39,8 +39,8 @@ def link_quotations(messages: DataFrame, thread_col: str = "conv_id", order_col:
     ``quoted_lines`` and ``text`` without quotations.
 
     The message answered is, of the earlier ones in the thread, the one that said the most of what is
-    quoted at the first level; of several, the latest.  Quotations of deeper levels belong to
-    earlier replies and link nothing by themselves.  Quoted lines that no earlier message has are dropped like others.
+    quoted at the first level; of several, the latest.  Where no earlier message said any of that, as when
+    the one answered is missing, the next deeper level that has a match decides.  Quoted lines that no earlier message has are dropped like others.
     Null texts are empty.  Messages without a thread or an order stand alone, and repeated rows are kept.
     """
     lines = parsed_lines(F.col(text_col))
@@ -48,11 +48,12 @@ def link_quotations(messages: DataFrame, thread_col: str = "conv_id", order_col:
         "own", F.expr("filter(lines, l -> l.level = 0)"))
     said = cut_lineage(said.select("thread", "at", *carry, "lines", F.trim(F.array_join("own.body", "\n")).alias("own_text")), "messages")
     keys = said.select("thread", "at", F.explode("lines").alias("line")).select(
-        "thread", "at", "line.level", _key(F.col("line.body")).alias("key")).where("key IS NOT NULL AND level < 2").distinct()
-    quoted = keys.where("level = 1").select("thread", F.col("at").alias("reply"), "key")
+        "thread", "at", "line.level", _key(F.col("line.body")).alias("key")).where("key IS NOT NULL").distinct()
+    quoted = keys.where("level > 0").select("thread", F.col("at").alias("reply"), "level", "key")
     original = keys.where("level = 0").select("thread", "at", "key")
-    links = quoted.join(original, ["thread", "key"]).where("at < reply").groupBy("thread", "reply", "at").agg(
-        F.count("*").alias("same")).groupBy("thread", "reply").agg(F.max(F.struct("same", "at")).getField("at").alias("reply_to"))
+    links = quoted.join(original, ["thread", "key"]).where("at < reply").groupBy("thread", "reply", "level", "at").agg(
+        F.count("*").alias("same")).groupBy("thread", "reply").agg(
+        F.max(F.struct((-F.col("level")).alias("shallow"), "same", "at")).getField("at").alias("reply_to"))
     nodes = said.select("thread", "at").distinct().where("thread IS NOT NULL AND at IS NOT NULL")
     paths = nodes.join(links.withColumnRenamed("reply", "at"), ["thread", "at"], "left").select(
         "thread", "at", "reply_to", F.col("reply_to").alias("top"), F.array("at").alias("path"))
