@@ -36,6 +36,19 @@ def test_toxicity_tolerates_changed_insults(spark):
     assert max(r.toxicity for r in score_toxicity(docs, labels.limit(0)).collect()) < 1e-9
 
 
+def test_toxicity_finds_insults_spaced_out_with_blanks(spark):
+    def insult(words, rng):
+        at = rng.randrange(len(words))
+        return words[:at] + ["blackguard"] + words[at:]
+
+    docs, labels = made_up(spark, insult, 3)
+    spaced = ["b l a c k g u a r d", "bl ac kg ua rd", "he is a b l a c k g u a r d to me"]
+    plain = [r.text for r in docs.where("doc_id IN (1, 2, 4, 5)").collect()]
+    rows = [(-1 - k, f"{text} {word} {text}", "x") for k, (text, word) in enumerate((t, w) for t in plain for w in spaced)]
+    scored = score_toxicity(docs.union(spark.createDataFrame(rows, docs.schema)), labels).where("doc_id < 0 OR doc_id IN (1, 2, 4, 5)").collect()
+    assert len(scored) == 16 and all((r.toxicity >= 0.5) == (r.doc_id < 0) for r in scored)
+
+
 def test_quality_sees_noise(spark):
     docs, labels = made_up(spark, lambda words, rng: [w.upper() + "!!" for w in words], 2)
     assert accuracy(score_quality(docs, docs, labels.where("doc_id < 500")), "quality_score", labels, "quality") > 0.95

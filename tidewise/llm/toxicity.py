@@ -3,8 +3,9 @@
 The kernel of two words counts the three-letter subsequences that they share, each
 weighted down by the letters it skips.  Two spellings of an insult stay close when
 letters are inserted or left out; characters other than letters are dropped first,
-so ``i-d.i*o t`` loses its marks too.  A support vector machine works on the kernel
-values against a fixed set of landmark words (Nyström's approximation).
+so ``i-d.i*o t`` loses its marks too.  Neighbouring words of one or two letters are
+also scored as one word, part by part, which finds ``i d i o t``.  A support vector machine
+works on the kernel values against a fixed set of landmark words (Nyström's approximation).
 
 The kernel is an inner product of subsequence weights, hence so is the trained
 machine: its landmarks collapse into one table with a weight per subsequence, and any
@@ -31,6 +32,7 @@ from tidewise.llm.textbytes import LOWER, mix, runs, word_spans
 LETTERS = 64
 GAPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
 STEM = 5
+SPACED, LEAST, MOST = 2, 3, 16
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,26 @@ def letter_words(column: pa.Array):
         yield at, len(offsets) - 1, codes[letter], np.r_[first[some], len(letter)], text[some]
 
 
+def spaced_words(codes: np.ndarray, bounds: np.ndarray, text: np.ndarray):
+    """(letter codes, word bounds, text of each word) of what runs of short words spell, for every number of words.
+
+    A run is made of neighbours of at most ``SPACED`` letters.  Each of its parts of ``LEAST`` to ``MOST`` words
+    is a word, so that ordinary short words beside a spaced-out one do not hide it.  Longer words show by their parts;
+    pairs are left out, as those of ordinary words are too often like an insult.
+    """
+    size = np.diff(bounds)
+    short = size <= SPACED
+    follows = np.r_[False, short[1:] & short[:-1] & (text[1:] == text[:-1])]
+    run = np.cumsum(~follows)
+    for n in range(LEAST, MOST + 1):
+        first = np.flatnonzero(run[:max(len(run) - n + 1, 0)] == run[n - 1:])
+        if not len(first):
+            return
+        start, length = bounds[first], bounds[first + n] - bounds[first]
+        ends = np.cumsum(length)
+        yield codes[np.arange(ends[-1]) + np.repeat(start - ends + length, length)], np.r_[0, ends], text[first]
+
+
 def _subsequences(codes: np.ndarray, bounds: np.ndarray, decay: float):
     """(position, code of the subsequence, weight) per gap pattern, within words."""
     word = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -208,6 +230,8 @@ def _worst_words(column: pa.Array, table: np.ndarray, offset: float, decay: floa
             margin = word_margins(codes, bounds, table, offset, decay)
             first = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
             worst[at + text[first]] = np.maximum.reduceat(margin, first)
+            for spelt, edges, owner in spaced_words(codes, bounds, text):
+                np.maximum.at(worst, at + owner, word_margins(spelt, edges, table, offset, decay))
     return worst
 
 
