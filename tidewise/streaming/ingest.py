@@ -9,15 +9,24 @@ which files each batch covered.  Nothing is dropped for arriving late.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewise import schemas
+from tidewise.session import is_file
 from tidewise.sources.readings import READING_COLUMNS, clean_readings, quarantine_readings
 
 
 def read_feed(spark: SparkSession, source_dir: str, file_glob: str | None = None,
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The readings files of ``source_dir`` as a stream (optionally only names matching a glob)."""
+    """The readings files of ``source_dir`` as a stream (optionally only names matching a glob).
+
+    A stream watches folders, so for a single file it watches the file's folder for that name.
+    """
+    if is_file(spark, source_dir):
+        source_dir, _, name = source_dir.rpartition("/")
+        source_dir, file_glob = source_dir or "/", re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
     reader = spark.readStream.schema(schemas.READINGS)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
