@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewise.llm.covertree import link_vectors
 from tidewise.llm.decontamination import find_leaks
 from tidewise.llm.jaccard import JaccardConfig, jaccard_components
 from tidewise.llm.mixing import mix_sources
@@ -74,6 +75,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         "query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between embeddings with a cosine of 0.95 and more; of each linked group, the smallest id is kept."""
+    linked = link_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each page by its address."""
     return judge_urls(spark.read.parquet(table_path(data_dir, "pages")), URL_RULES)
