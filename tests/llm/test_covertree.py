@@ -33,7 +33,7 @@ def _clustered(rng, n, width, spread):
 
 @pytest.mark.parametrize("width,spread,config", [
     (16, np.array([0.01, 0.15, 0.3]), CoverConfig(block_rows=150)),
-    (3, np.array([0.3, 1.0]), CoverConfig(block_rows=100, leaf_rows=4)),
+    (3, np.array([0.3, 1.0]), CoverConfig(block_rows=100)),
     (8, np.array([0.001]), CoverConfig(cosine=0.8)),
 ])
 def test_links_equal_brute_force(spark, width, spread, config):
@@ -48,11 +48,11 @@ def test_links_equal_brute_force(spark, width, spread, config):
 
 def test_tree_covers_its_rows():
     points = scaled(_clustered(np.random.default_rng(1), 700, 6, np.array([0.02, 0.5])))
-    tree = CoverTree.build(points)
+    tree = CoverTree.build(points, 0.3)
     assert sorted(tree.order) == list(range(len(points)))
     for node in range(len(tree.start)):
         rows = tree.order[tree.start[node]:tree.stop[node]]
-        assert tree.centre[node] in rows and distance(points[rows] @ points[tree.centre[node]]).max() <= tree.radius[node] + 1e-7
+        assert tree.centre[node] in rows and distance(points[rows] @ points[tree.centre[node]]).max() <= tree.radius[node] + 1e-3
         if tree.many[node]:
             below = tree.children(node)
             assert tree.centre[node] in tree.centre[below]

@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from tidewise.llm.components import connected_components
 from tidewise.session import cut_lineage
 
-SLACK = 1e-7
 TILE = 1024
+ERROR = 4e-6  # of a cosine in single precision
+SLACK = 4e-3  # of a distance from such a cosine
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,6 @@ class CoverConfig:
     cosine: float = 0.95
     block_rows: int = 8192
     cells: int = 1024
-    leaf_rows: int = 12
 
 
 def scaled(vectors: np.ndarray) -> np.ndarray:
@@ -58,7 +58,8 @@ class CoverTree:
 
     ``order`` lists the rows so that each node covers order[start:stop].  ``centre`` is the row of a node's centre and
     ``radius`` the distance of the farthest row that it covers.  Its children are ``many`` nodes from ``child`` on;
-    a node without children is a single row.
+    a node without children is a single row.  Levels wider than ``reach`` are left out where they would hardly join any
+    rows, because such nodes are too wide to be dropped.
     """
 
     FIELDS = ("start", "stop", "centre", "child", "many")
@@ -66,35 +67,30 @@ class CoverTree:
     def __init__(self, points: np.ndarray, nodes: np.ndarray, radius: np.ndarray, order: np.ndarray):
         self.points, self.nodes, self.radius, self.order = points, nodes, radius, order
         self.start, self.stop, self.centre, self.child, self.many = nodes
+        self.light = points.astype(np.float32)
 
     @classmethod
-    def build(cls, points: np.ndarray, leaf_rows: int = CoverConfig.leaf_rows) -> CoverTree:
-        order = np.arange(len(points))
-        nodes, radii = [[0, len(points), 0, 0, 0]], [2.0]
-        levels, at = [2.0], 0
+    def build(cls, points: np.ndarray, reach: float, leaf_rows: int = 12) -> CoverTree:
+        order, light = np.arange(len(points)), points.astype(np.float32)
+        nodes, radii, levels, at = [[0, len(points), 0, 0, 0]], [2.0], [2.0], 0
         while at < len(nodes):
-            start, stop, centre, _, _ = nodes[at]
-            if stop - start > 1:
-                rows = order[start:stop]
-                away = distance(points[rows] @ points[centre])
-                radii[at], level = float(away.max()), levels[at]
-                while level / 2 >= radii[at] > SLACK:  # levels at which nothing would part
+            start, stop, centre = nodes[at][:3]
+            rows, level = order[start:stop], levels[at]
+            radii[at] = float(distance(points[rows] @ points[centre]).max()) if len(rows) > 1 else 0.0
+            if len(rows) > 1:
+                while level / 2 >= radii[at] > SLACK or (level / 2 > reach and len(rows) > leaf_rows and not _condenses(light, rows, level / 2)):
                     level /= 2
-                nodes[at][3] = len(nodes)
-                if stop - start <= leaf_rows or radii[at] <= 1e-6:
+                if len(rows) <= leaf_rows or radii[at] <= SLACK:
                     centres, owner = rows, np.arange(len(rows))
                 else:
-                    centres, owner = _net(points, rows, centre, level / 2)
-                by = np.argsort(owner, kind="stable")
-                order[start:stop] = rows[by]
+                    centres, owner = _net(light, rows, centre, level / 2)
                 size = np.bincount(owner, minlength=len(centres))
                 ends = start + np.cumsum(size)
-                nodes[at][4] = len(centres)
+                order[start:stop] = rows[np.argsort(owner, kind="stable")]
+                nodes[at][3:] = len(nodes), len(centres)
                 nodes += [[b - n, b, c, 0, 0] for n, b, c in zip(size.tolist(), ends.tolist(), centres.tolist())]
                 radii += [0.0] * len(centres)
                 levels += [level / 2] * len(centres)
-            else:
-                radii[at] = 0.0
             at += 1
         return cls(points, np.array(nodes, np.int64).T.copy(), np.array(radii), order)
 
@@ -103,39 +99,39 @@ class CoverTree:
 
 
 def _net(points: np.ndarray, rows: np.ndarray, centre: int, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """Centres more than ``radius`` apart that cover all rows, ``centre`` first, and the number of the one nearest to each row."""
+    """Centres more than ``radius`` apart that cover all rows, ``centre`` first, and the number of the one that covers each row."""
     least = 1 - radius * radius / 2
-    centres, owner, best = [centre], np.zeros(len(rows), np.int64), np.full(len(rows), -np.inf)
-    done = 0
+    centres, owner = np.full(len(rows), centre), np.zeros(len(rows), np.int64)
+    found = 1
     for a in range(0, len(rows), TILE // 2):
         part = rows[a:a + TILE // 2]
-        near = points[part] @ points[centres].T
-        left = np.flatnonzero(near.max(1) < least)
-        if len(left):
-            among, fresh = points[part[left]] @ points[part[left]].T >= least, []
-            covered = np.zeros(len(left), bool)
-            for k in range(len(left)):
-                if not covered[k]:
-                    fresh.append(int(part[left[k]]))
-                    covered |= among[k]
-            centres += fresh
-    centres = np.array(centres)
-    for a in range(0, len(rows), TILE):
-        part = slice(a, a + TILE)
-        near = points[rows[part]] @ points[centres].T
-        owner[part] = near.argmax(1)
-    # A centre belongs to itself, also beside one that rounding puts as near.
-    place = np.full(int(rows.max()) + 1, -1)
-    place[rows] = np.arange(len(rows))
-    owner[place[centres]] = np.arange(len(centres))
-    return centres, owner
+        near = points[part] @ points[centres[:found]].T
+        mine, open_ = near.argmax(1), (near.max(1) < least) & (part != centre)
+        mine[part == centre] = 0
+        left = np.flatnonzero(open_)
+        among = points[part[left]] @ points[part[left]].T >= least
+        for k in range(len(left)):
+            if open_[left[k]]:
+                covered = left[among[k] & open_[left]]
+                mine[covered] = mine[left[k]] = found
+                open_[covered] = open_[left[k]] = False
+                centres[found] = part[left[k]]
+                found += 1
+        owner[a:a + TILE // 2] = mine
+    return centres[:found], owner
+
+
+def _condenses(points: np.ndarray, rows: np.ndarray, radius: float) -> bool:
+    """Whether a level has at most a quarter as many nodes as rows, by a few of the rows; this affects speed only."""
+    rows = rows[:TILE // 2]
+    return len(_net(points, rows, rows[0], radius)[0]) <= max(1, len(rows) // 4)
 
 
 class Links:
     """Counts links per row of two trees, and joins linked rows into groups, named by their smallest member."""
 
     def __init__(self, one: CoverTree, two: CoverTree, copies: tuple[np.ndarray, np.ndarray]):
-        self.same = one is two
+        self.same, self.trees = one is two, (one, two)
         self.count = [np.zeros(len(one.points), np.int64), np.zeros(len(two.points), np.int64)]
         self.copies = copies
         self.sums = [np.r_[0, np.cumsum(c[t.order])] for c, t in zip(copies, (one, two))]
@@ -184,30 +180,43 @@ def traverse(one: CoverTree, two: CoverTree, copies: tuple[np.ndarray, np.ndarra
         left, right = open_.pop()
         # The wider node is opened, both if they are alike.
         wide, narrow = one.radius[left], two.radius[right]
-        all_a = one.children(left) if 2 * wide >= narrow else np.array([left])
-        all_b = two.children(right) if 2 * narrow >= wide else np.array([right])
-        for i in range(0, len(all_a), TILE):
-            a = all_a[i:i + TILE]
-            for j in range(0, len(all_b), TILE):
-                b = all_b[j:j + TILE]
-                near = one.points[one.centre[a]] @ two.points[two.centre[b]].T
-                single = (one.many[a] == 0)[:, None] & (two.many[b] == 0)[None, :]
-                linked = single & (near >= cosine)
-                if linked.any():
-                    rows, columns = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
-                    links.some_of(one.centre[a[rows]], two.centre[b[columns]], linked[np.ix_(rows, columns)])
-                if single.all():
+        a = one.children(left) if 2 * wide >= narrow else np.array([left])
+        b = two.children(right) if 2 * narrow >= wide else np.array([right])
+        for x in _tiles(one, a):
+            for y in _tiles(two, b):
+                near = one.light[one.centre[x]] @ two.light[two.centre[y]].T
+                if not one.many[x[0]] and not two.many[y[0]]:
+                    _link_rows(links, one.centre[x], two.centre[y], near, cosine)
                     continue
-                cover = one.radius[a][:, None] + two.radius[b][None, :]
-                away = distance(near)
-                for x, y in np.argwhere(~single & (away - cover <= reach + SLACK)).tolist():
-                    if away[x, y] + cover[x, y] <= reach - SLACK:
-                        links.all_of(one.order[one.start[a[x]]:one.stop[a[x]]], two.order[two.start[b[y]]:two.stop[b[y]]])
+                cover, away = one.radius[x][:, None] + two.radius[y][None, :], distance(near)
+                for i, j in np.argwhere(away - cover <= reach + SLACK).tolist():
+                    if away[i, j] + cover[i, j] <= reach - SLACK:
+                        links.all_of(one.order[one.start[x[i]]:one.stop[x[i]]], two.order[two.start[y[j]]:two.stop[y[j]]])
                     else:
-                        open_.append((a[x], b[y]))
+                        open_.append((x[i], y[j]))
     return links
 
 
+def _tiles(tree: CoverTree, nodes: np.ndarray) -> list[np.ndarray]:
+    """The nodes in pieces of bounded size, with single rows apart from the others."""
+    parts = nodes[tree.many[nodes] > 0], nodes[tree.many[nodes] == 0]
+    return [part[k:k + TILE] for part in parts for k in range(0, len(part), TILE)]
+
+
+def _link_rows(links: Links, a: np.ndarray, b: np.ndarray, near: np.ndarray, cosine: float) -> None:
+    """Links between single rows; cosines too close to call are taken again in double precision."""
+    linked = near >= cosine - ERROR
+    if not linked.any():
+        return
+    rows, columns = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+    a, b, near, linked = a[rows], b[columns], near[np.ix_(rows, columns)], linked[np.ix_(rows, columns)]
+    i, j = np.nonzero(linked & (near < cosine + ERROR))
+    for k in range(0, len(i), 64 * TILE):
+        i_, j_ = i[k:k + 64 * TILE], j[k:k + 64 * TILE]
+        linked[i_, j_] = (links.trees[0].points[a[i_]] * links.trees[1].points[b[j_]]).sum(1) >= cosine
+    links.some_of(a, b, linked)
+
+
 # --- blocks and their meetings --------------------------------------------------------------
 
 _BLOCK = "cell int, part int, id binary, tie binary, copies binary, points binary, nodes binary, radius binary, places binary"
@@ -219,9 +228,9 @@ def _matrix(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:
     return scaled(column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows, -1))
 
 
-def _grow(table: pa.Table) -> pa.Table:
+def _grow(table: pa.Table, reach: float) -> pa.Table:
     """One block as a single row, with its tree."""
-    tree = CoverTree.build(_matrix(table.column("vector"), len(table)))
+    tree = CoverTree.build(_matrix(table.column("vector"), len(table)), reach)
     numbers = {c: table.column(c).to_numpy().astype(np.int64) for c in ("id", "tie", "copies")}
     packed = {**numbers, "points": tree.points, "nodes": tree.nodes.astype(np.int32), "radius": tree.radius, "places": tree.order.astype(np.int32)}
     keys = {c: pa.array([table.column(c)[0].as_py()], pa.int32()) for c in ("cell", "part")}
@@ -295,7 +304,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     distinct = cut_lineage(rows.where("usable").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).withColumn(
         "tie", F.xxhash64("vector")), "vectors")
     placed, meetings = _cells(distinct, config)
-    blocks = cut_lineage(placed.groupBy("cell", "part").applyInArrow(_grow, _BLOCK), "trees")
+    blocks = cut_lineage(placed.groupBy("cell", "part").applyInArrow(lambda t: _grow(t, float(distance(np.array(config.cosine)))), _BLOCK), "trees")
     pairs = F.broadcast(spark.createDataFrame(meetings, "a int, a_parts int, b int, b_parts int"))
     upto = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     left = blocks.join(pairs, F.col("cell") == F.col("a")).select("*", F.col("part").alias("p"), upto("b_parts").alias("q"))
