@@ -163,7 +163,7 @@ def gram_dictionary(classes: DataFrame, config: SpellingConfig) -> np.ndarray:
                     yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(many)], ["key", "n"])
 
         grams = classes.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > config.shared)
-        bit = grams.select(F.col("key").bitwiseAND(F.lit(config.table_bits - 1)).alias("bit"))
+        bit = grams.select((F.col("key").bitwiseAND(F.lit(config.table_bits - 1)) + 1).alias("bit"))  # Spark counts bits from 1
         found = bit.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
         so_far.unpersist()
         if not found:
