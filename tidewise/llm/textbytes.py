@@ -62,6 +62,21 @@ def runs(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray,
         first = last
 
 
+def window_runs(column: pa.Array | pa.ChunkedArray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+    """Like ``runs``, with the place in its text at which the first text of a run begins.
+
+    A text longer than a run comes in pieces that overlap by ``length`` - 1 bytes: each window of ``length`` bytes
+    lies in exactly one piece, and memory does not grow with the text.
+    """
+    for first, data, offsets in runs(column):
+        if len(offsets) > 2 or len(data) <= RUN_BYTES + length:
+            yield first, data, offsets, 0
+            continue
+        for start in range(0, len(data) - length + 1, RUN_BYTES):
+            piece = data[start:start + RUN_BYTES + length - 1]
+            yield first, piece, np.array([0, len(piece)]), start
+
+
 def prefix_hash(data: np.ndarray) -> np.ndarray:
     """Running polynomial sums; ``span_hash`` reads the hash of any byte span from them."""
     sums = np.zeros(len(data) + 1, np.uint64)
