@@ -73,7 +73,11 @@ def prepare(readings: DataFrame, official_levels: DataFrame | None,
     The daily table is checkpointed: it is far smaller than the readings and
     is read by the features, the thresholds, the median and the vocabulary.
     """
-    daily = cut_lineage(daily_rollup(readings))
+    return prepare_daily(cut_lineage(daily_rollup(readings)), official_levels, k)
+
+
+def prepare_daily(daily: DataFrame, official_levels: DataFrame | None, k: float = thr.FALLBACK_K) -> Prepared:
+    """What later stages share, from a written daily table."""
     median = exact_median_value(daily, "value")
     resolved = thr.resolve_thresholds(daily, official_levels, k=k, median=median)
     features = feat.daily_features(daily)

@@ -17,19 +17,38 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.READINGS).parquet(path)
 
 
-def read_readings_csv(spark: SparkSession, path: str, time_col: str = "time",
-                      time_format: str | None = None) -> DataFrame:
-    """Long-format CSV with a header (time, station_name, latitude, longitude, sea_level).
+CSV_COLUMNS = ["time", "station_name", "latitude", "longitude", "sea_level"]
+# Stands for a missing value inside the CSV parser, which would otherwise take "" for one too.
+MISSING = "\x1amissing\x1a"
 
-    The time column is parsed into ``obs_time``; nothing is filled or sorted.
+
+def read_readings_csv(spark: SparkSession, path: str, time_format: str | None = None) -> DataFrame:
+    """CSV files with the header time, station_name, latitude, longitude, sea_level, one row per delivered row.
+
+    Quoted names may hold commas, doubled quotes and line breaks; an empty name in quotes is not a missing one.
+    ``reason`` says why a row cannot be used: ``bad_row`` (it has too few or too many columns), ``bad_time`` or ``no_station``.
+    ``delivered_time`` and ``delivered_row`` keep what was delivered of such rows.  Unreadable numbers are missing.
+    """
+    schema = ", ".join(f"{c} string" for c in (*CSV_COLUMNS, "delivered_row"))
+    raw = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"').option("nullValue", MISSING)
+           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "delivered_row").csv(path))
+    time = F.try_to_timestamp("time", F.lit(time_format)).cast("timestamp_ntz") if time_format else F.col("time").try_cast("timestamp_ntz")
+    reason = (F.when(F.col("delivered_row").isNotNull(), "bad_row").when(time.isNull(), "bad_time")
+              .when(F.col("station_name").isNull(), "no_station"))
+    return raw.select(time.alias("obs_time"), "station_name", *(F.col(c).try_cast("double").alias(c) for c in CSV_COLUMNS[2:]),
+                      reason.alias("reason"), F.col("time").alias("delivered_time"), "delivered_row")
+
+
+def ingest_readings_csv(spark: SparkSession, source: str, out_dir: str, time_format: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write the usable rows of CSV files as the readings table, and the others with their reason beside it.
+
+    Returns both tables, read back.  Each delivered row is in exactly one of them.
     """
-    raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-           .schema(f"`{time_col}` string, station_name string, latitude double, "
-                   "longitude double, sea_level double")
-           .csv(path))
-    ts = (F.to_timestamp_ntz(F.col(time_col), F.lit(time_format)) if time_format
-          else F.to_timestamp_ntz(F.col(time_col)))
-    return raw.select(ts.alias("obs_time"), "station_name", "latitude", "longitude", "sea_level")
+    rows = read_readings_csv(spark, source, time_format)
+    write_table(clean_readings(rows.where("reason IS NULL")), f"{out_dir}/readings")
+    write_table(rows.where("reason IS NOT NULL"), f"{out_dir}/quarantine")
+    return (spark.read.schema(schemas.READINGS).parquet(f"{out_dir}/readings"),
+            spark.read.parquet(f"{out_dir}/quarantine"))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, schema=None) -> DataFrame:
