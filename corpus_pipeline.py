@@ -6,7 +6,7 @@ keep the columns of ``documents``.  Run with ``run(spark, data_dir)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewise.llm.decontamination import find_leaks, without_leaks
@@ -17,10 +17,30 @@ from tidewise.llm.quality import score_quality
 from tidewise.session import cut_lineage, table_path
 
 
+def _free_name(name: str, docs: DataFrame) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return name
+
+
+def _without_broken_characters(kept: Column) -> Column:
+    """The text of bytes in which cuts may have split characters: their remains go, the author's own U+FFFD stay."""
+    mark, own, broken = "\ufdd0", "\ufdd0b", "\ufffd"
+    steps = ((mark, "\ufdd0a"), (broken, own), None, (broken, ""), (own, broken), ("\ufdd0a", mark))
+    text = kept.cast("string")
+    for step in steps:
+        text = F.replace(text, *map(F.lit, step)) if step else F.make_valid_utf8(text)
+    return text
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
-    return score_quality(docs, docs, labels).where("quality_score >= 0.5").select(*docs.columns)
+    own = _free_name("own_quality_score", docs)  # a column of the documents that is named like the score
+    docs_ = docs.withColumnRenamed("quality_score", own)
+    kept = score_quality(docs_, docs_, labels).where("quality_score >= 0.5")
+    return kept.select(*(F.col(c).alias(n) for c, n in zip(docs_.columns, docs.columns)))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,10 +58,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Documents of which nothing is left go.  Characters that a cut splits are dropped whole.
     """
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = remove_repeated_passages(docs.withColumn("empty", F.col("text").isNull()), length=50, carry=(*others, "empty"))
-    kept = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.col("row.empty"), F.lit(None)).when(F.col("n_removed") > 0, F.replace(kept, F.lit("�"), F.lit(""))).otherwise(kept)
+    others, empty = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")], _free_name("empty", docs)
+    cut = remove_repeated_passages(docs.withColumn(empty, F.col("text").isNull()), length=50, carry=(*others, empty))
+    text = F.when(F.col(f"row.{empty}"), F.lit(None)).when(
+        F.col("n_removed") > 0, _without_broken_characters(F.col("kept"))).otherwise(F.col("kept").cast("string"))
     cut = cut.select("doc_id", text.alias("text"), "n_removed", *(F.col(f"row.{c}").alias(c) for c in others))
     return cut.where("n_removed = 0 OR trim(text) <> ''").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

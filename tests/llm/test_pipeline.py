@@ -20,3 +20,13 @@ def test_stages_take_effect(spark, root):
     assert 900_002 not in left and {900_001, 900_003, None} < left
     mixed = corpus_pipeline.STAGES[-1][1](spark, kept[-1], folder)
     assert mixed.count() == kept[-1].count() > 0.5 * docs.count()
+
+
+def test_stages_keep_clashing_columns_and_own_replacement_characters(spark):
+    # Made-up texts: both hold the author's own U+FFFD, and the second repeats a passage that ends inside a character.
+    passage = "a passage of more than fifty bytes that two of the documents share é"
+    rows = [(1, passage, "mine", 0.1, 3), (2, "� own ﷐ words, " + passage[:-1] + "è and more �", "yours", 0.2, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, empty string, quality_score double, n_chars long")
+    first, second = sorted(corpus_pipeline.cut_repeated_passages(spark, docs, "").collect())
+    assert first[:4] == (1, passage, "mine", 0.1) and second[2:4] == ("yours", 0.2)
+    assert second.text == "� own ﷐ words,  and more �"
