@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewise.operators import reports
+from tidewise.operators import reports, spikes
 from tidewise.plans import inputs
 from tidewise.plans import sql_parts as S
-from tidewise.session import run_folder, table_path
+from tidewise.session import cut_lineage, run_folder, table_path
 from tidewise.sources import archive as arch
 from tidewise.sources import readings as rd
 
@@ -67,6 +67,28 @@ def archive_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return arch.archive_coverage_report(inputs.archive_long(spark, data_dir))
 
 
+def archive_from_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The readings feed as archive matrices, written beside their gauge lists so that new years can join the archive."""
+    out_dir = out_dir or run_folder(spark, "archive")
+    series, gauges = arch.archive_from_readings(inputs.tide_readings(spark, data_dir))
+    rd.write_table(series, f"{out_dir}/archive_series.parquet")
+    rd.write_table(gauges, f"{out_dir}/archive_gauges.parquet")
+    return spark.read.parquet(f"{out_dir}/archive_series.parquet")
+
+
+def spike_screening(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Days with sensor spikes and whether they alone made them flood days.
+
+    Writes the readings without spikes, and the spikes on their own for inspection.
+    """
+    out_dir = out_dir or run_folder(spark, "spikes")
+    marked = cut_lineage(spikes.mark_spikes(inputs.tide_readings(spark, data_dir)), "marked")
+    rd.write_table(marked.where("NOT spike").drop("spike"), f"{out_dir}/readings")
+    rd.write_table(marked.where("spike").drop("spike"), f"{out_dir}/spikes")
+    prepared = inputs.prepare(marked, inputs.official(spark, data_dir))
+    return spikes.spike_days(marked, prepared.flagged.select("station_name", "date", "value_max", "thr_used", "exceeded"))
+
+
 # The same results restated in SQL (DuckDB, tables registered as views under their names).
 INGEST_READINGS_SQL = """
 SELECT obs_time, station_name, latitude, longitude,
@@ -167,3 +189,35 @@ SELECT x.station_name, x.archive_days, y.feed_days, coalesce(s.n, 0) AS shared_d
        y.feed_head_mean - x.archive_tail_mean AS boundary_jump
 FROM asum x JOIN fsum y ON x.station_name = y.station_name
 LEFT JOIN shared s ON x.station_name = s.station_name"""
+
+ARCHIVE_FROM_FEED_SQL = """
+WITH r AS (
+  SELECT station_name, date_trunc('hour', obs_time + INTERVAL 30 MINUTE) AS obs_hour,
+         CASE WHEN isnan(sea_level) THEN NULL ELSE sea_level END AS v
+  FROM tide_readings WHERE station_name IS NOT NULL
+),
+g AS (SELECT station_name, row_number() OVER (ORDER BY station_name) - 1 AS n FROM (SELECT DISTINCT station_name FROM r)),
+m AS (SELECT station_name, obs_hour, avg(v) AS v FROM r GROUP BY 1, 2),
+h AS (SELECT DISTINCT n // 12 AS f, obs_hour FROM m JOIN g USING (station_name))
+SELECT CAST(h.f + 1 AS BIGINT) AS file_id, CAST(h.obs_hour AS TIMESTAMP) AS obs_hour, epoch_us(h.obs_hour) / 86400000000.0::DOUBLE + 719529 AS t,
+       list(coalesce(m.v, 'nan'::DOUBLE) ORDER BY g.n) AS sltg
+FROM h JOIN g ON g.n // 12 = h.f LEFT JOIN m ON m.station_name = g.station_name AND m.obs_hour = h.obs_hour
+GROUP BY h.f, h.obs_hour"""
+
+# Neighbours by their rank among the distinct times of a gauge.
+SPIKE_SCREENING_SQL = S.with_ctes(S.READINGS, S.DAILY, S.ENTRIES, S.RESOLVED) + """
+, k AS (SELECT *, dense_rank() OVER (PARTITION BY station_name ORDER BY obs_time) AS place FROM r WHERE v IS NOT NULL),
+span AS (SELECT station_name, place, any_value(obs_time) AS at, min(v) AS low, max(v) AS high FROM k GROUP BY 1, 2),
+marked AS (
+  SELECT k.*, coalesce(k.obs_time - a.at <= INTERVAL 3 HOUR AND b.at - k.obs_time <= INTERVAL 3 HOUR
+    AND ((k.v - a.high > 3 AND k.v - b.high > 3) OR (a.low - k.v > 3 AND b.low - k.v > 3)), false) AS spike
+  FROM k LEFT JOIN span a ON a.station_name = k.station_name AND a.place = k.place - 1
+  LEFT JOIN span b ON b.station_name = k.station_name AND b.place = k.place + 1
+),
+days AS (
+  SELECT station_name, CAST(obs_time AS DATE) AS date, count(*) FILTER (WHERE spike) AS spikes, max(v) FILTER (WHERE NOT spike) AS clean_max
+  FROM marked GROUP BY 1, 2
+)
+SELECT d.station_name, d.date, d.spikes, f.value_max, d.clean_max, f.thr_used, f.exceeded,
+       CAST(CASE WHEN d.clean_max > f.thr_used THEN 1 ELSE 0 END AS INTEGER) AS clean_exceeded
+FROM days d JOIN flagged f ON f.station_name = d.station_name AND f.date = d.date WHERE d.spikes > 0"""

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewise.functions.columns import datenum_to_timestamp, nan_to_null
+from tidewise.operators.rollup import earliest_present
+from tidewise.operators.windows import series_vocabulary
 
 
 def archive_timestamps(series: DataFrame) -> DataFrame:
@@ -53,3 +55,26 @@ def archive_coverage_report(long: DataFrame) -> DataFrame:
     return per_col.join(leading, ["file_id", "pos"]).select(
         "file_id", "pos", "station_name", "cells", "missing_cells", "first_time", "last_time",
         "leading_missing")
+
+
+GAUGES_PER_FILE = 12
+
+
+def archive_from_readings(readings: DataFrame, per_file: int = GAUGES_PER_FILE) -> tuple[DataFrame, DataFrame]:
+    """Hourly archive matrices of readings, and the gauge list of each file, in the form of the archive tables.
+
+    Gauges in code-point order fill one file after the other.  A reading counts for the nearest full hour, half hours up.
+    ``sltg`` has the mean level of each of the file's gauges in that hour, by position; NaN where there is none.  An hour has a
+    row if any of the file's gauges has a reading in it, even without a value.  ``obs_hour`` is the hour of ``t``.
+    """
+    keyed = readings.where(F.col("station_name").isNotNull() & F.col("obs_time").isNotNull())
+    place = series_vocabulary(keyed).select("station_name", F.expr(f"bigint(idx div {per_file} + 1)").alias("file_id"), F.expr(f"int(idx % {per_file})").alias("pos"))
+    hour = F.date_trunc("hour", F.col("obs_time") + F.expr("INTERVAL 30 MINUTES")).cast("timestamp_ntz")
+    means = keyed.groupBy("station_name", hour.alias("obs_hour")).agg(F.avg(nan_to_null("sea_level")).alias("level")).join(place, "station_name")
+    sizes = place.groupBy("file_id").agg(F.count("*").cast("int").alias("gauges"))
+    levels = F.array(*(F.coalesce(F.max(F.when(F.col("pos") == k, F.col("level"))), F.lit(float("nan"))) for k in range(per_file)))
+    t = F.unix_micros(F.col("obs_hour").cast("timestamp")) / F.lit(86_400_000_000.0) + F.lit(719_529.0)
+    series = means.groupBy("file_id", "obs_hour").agg(levels.alias("all")).join(sizes, "file_id").select(
+        "file_id", "obs_hour", t.alias("t"), F.slice("all", F.lit(1), F.col("gauges")).alias("sltg"))
+    where = keyed.groupBy("station_name").agg(earliest_present("latitude").alias("lattg"), earliest_present("longitude").alias("lontg"))
+    return series, place.join(where, "station_name").select("file_id", "pos", F.col("station_name").alias("sname"), "lattg", "lontg")
