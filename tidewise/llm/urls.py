@@ -16,23 +16,37 @@ from pyspark.sql import functions as F
 from tidewise.llm.labelled import class_weights, sigmoid
 from tidewise.llm.textbytes import mix, prefix_hash, runs, span_hash
 
-# Made-up addresses that stand for sites to block and to allow.
-BLOCKED = """
-spam-farm.example/en/1 cheap-pills.example/buy casino-bonus.example/win free-casino.example/slots win-big-prize.example/claim
-pills-online.example/order cheap-watches.example/sale replica-bags.example/shop adult-dating.example/join hot-singles.example/chat
-loan-approval.example/fast quick-cash-loan.example/apply torrent-movies.example/free free-downloads.example/crack serial-keys.example/keygen
-link-farm.example/seo buy-followers.example/cheap miracle-diet.example/pills crypto-doubler.example/invest lottery-winner.example/prize
-spam.example/offers www.cheap-meds.example/cart www.poker-bonus.example/play www.sexy-cams.example/live blog.spam-links.example/seo
+# Words that names of sites to block are often made of, and words of harmless ones.
+BLOCKED_WORDS = """
+casino poker slots jackpot roulette betting gambling bonus lottery winner prize giveaway viagra cialis pharmacy meds pills steroids
+payday loans cash credit debt forex bitcoin doubler profit millionaire porn xxx sex adult escort webcam nude singles hookup milf
+torrent warez crack keygen serial nulled pirated replica fake cheap discount followers likes backlinks seo traffic clicks spam
+diet slimming miracle cure detox free instant
 """.split()
-ALLOWED = """
-www.library.example/catalogue news.example/2021/05/story.html blog.gardening.example/en/roses university.example/physics/course museum.example/visit
-docs.software.example/guide/install weather.example/forecast m.recipes.example/soup/12 city-council.example/minutes history.example/articles/rome
-science-journal.example/volume/3 www.bakery.example/about school.example/en/timetable hospital.example/departments travel.example/fr/paris
-forum.cycling.example/thread/88 music-archive.example/scores www.thread.example/en/471 blog.nation.example/es/533 m.other.example/en/25
-maps.example/region/north books.example/review/77 www.theatre.example/de/112 charity.example/donate blog.ration.example/en/853
+ALLOWED_WORDS = """
+library museum school university college science physics biology history archive news journal weather forecast travel railway
+garden kitchen recipes bakery coffee wine music theatre cinema books poetry letters language grammar sports football cycling
+running hiking mountain river forest ocean island city council village region maps health hospital clinic nurse family children
+parents church charity volunteer energy solar engineering software compiler database docs manual support forum photo gallery
+design furniture carpenter market farmers animals birds horse astronomy chemistry law court economy bank insurance jobs
 """.split()
 
 
+def training_urls(blocked: bool, seed: int = 11) -> list[str]:
+    """Addresses of two words each, and others: a word to block beside one that means nothing, and harmless ones without any meaning.
+
+    Subdomains, endings and paths are drawn alike for both kinds, so that only the names tell them apart.
+    """
+    rng, words = np.random.default_rng((seed, blocked)), BLOCKED_WORDS if blocked else ALLOWED_WORDS
+
+    def syllables(least: int, most: int) -> str:
+        return "".join(rng.choice(list(("bcdfghklmnprstvwz", "aeiou")[k % 2])) for k in range(rng.integers(least, most + 1)))
+
+    names = [mark.join((word, words[(k + step) % len(words)])) for step, mark in ((1, "-"), (5, ""), (11, "-")) for k, word in enumerate(words)]
+    names += [x for word in words for x in (word + syllables(2, 6), f"{syllables(2, 6)}-{word}")] if blocked else [syllables(4, 10) for _ in range(300)]
+    return [f"{rng.choice(['', 'www.', 'blog.', 'm.'])}{name}.{syllables(2, 7)}/{syllables(0, 6)}/{rng.integers(1000)}" for name in names]
+
+
 @dataclass(frozen=True)
 class Rule:
     verdict: str
@@ -54,7 +68,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 class UrlModel:
     """Weights of hashed character n-grams; host and path have n-grams of their own."""
 
-    def __init__(self, urls: list[str], blocked: np.ndarray, sizes: tuple[int, ...] = (3, 4, 5), slots: int = 1 << 15, steps: int = 300):
+    def __init__(self, urls: list[str], blocked: np.ndarray, sizes: tuple[int, ...] = (3, 4, 5), slots: int = 1 << 15, steps: int = 1500):
         self.sizes, self.slots = sizes, slots
         self.weights, self.offset = np.zeros(slots), 0.0
         host, path = (pa.array([("/" + u).split("/", 2)[1] if k == 0 else "/" + u.partition("/")[2] for u in urls]) for k in (0, 1))
@@ -84,14 +98,16 @@ class UrlModel:
         return sigmoid(np.bincount(row, self.weights[slot], len(host)) / size + self.offset)
 
 
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], blocked: list[str] = BLOCKED, allowed: list[str] = ALLOWED,
+def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], blocked: list[str] | None = None, allowed: list[str] | None = None,
                id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """``(<id_col>, host, path, rule, verdict, block_score)`` per row of ``pages``.
 
     A rule fits its host and all subdomains where the path starts with the rule's path; the longest
     fitting rule decides, else the model does, at 0.5.  Null URLs and those without ``://`` have an empty
-    host and path and are left to the model as well.
+    host and path and are left to the model as well.  ``blocked`` and ``allowed`` are addresses to learn from, without
+    ``://``; by default those of :func:`training_urls`.
     """
+    blocked, allowed = blocked or training_urls(True), allowed or training_urls(False)
     model = UrlModel(blocked + allowed, np.r_[np.ones(len(blocked)), np.zeros(len(allowed))])
     host, path = host_and_path(F.col(url_col).cast("string"))
     parsed = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
