@@ -10,12 +10,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tidewise.plans import daily, evaluation, examples, sources, streams, thresholds, training
+from tidewise.plans import backtest, daily, evaluation, examples, sources, streams, thresholds, training
 from tidewise.session import build_session
 
-MODULES = [daily, thresholds, examples, evaluation, sources, training, streams]
+MODULES = [daily, thresholds, examples, evaluation, sources, training, streams, backtest]
 HIDDEN = {"ExampleSet", "build_example_set", "example_set", "split_set", "baseline_trial_scores", "prepare",
-          "prepare_tide", "readings_bundle", "serving_state"}
+          "prepare_tide", "readings_bundle", "serving_state",
+          "BacktestConfig", "Fold", "backtest", "build_fold", "cut_dates", "fit_fold", "run_fold"}
 
 
 def jobs() -> dict:
