@@ -37,6 +37,26 @@ PAGE = f"""<html><head><title>T</title></head><body><nav><ul><li><a href=/>Home<
 <form><label>Your name</label><button>Send</button></form><footer>&copy; somebody</footer></body></html>"""
 
 
+SENTENCES = ("The harbour wall was finished in 1871 after eleven years of work.", "Tides there rise by more than six metres, which made building slow.",
+             "Local people paid a third of the cost themselves.", "In the winter of 1902 a storm broke the outer arm.",
+             "Today the wall is a listed building and open to walkers.")
+
+
+@pytest.mark.parametrize("name", ["story", "text", "page-body", "col-md-8", "c1", "wrapper", ""])
+def test_article_in_a_container_whose_name_says_nothing(labeller, name):
+    """Made-up pages: the article stays and what surrounds it goes, though only the words tell them apart."""
+    article = f"<div class='{name}'><h1>The old harbour</h1>" + "".join(f"<p>{s}</p>" for s in SENTENCES) + "</div>"
+    before = "<div><a href=/>Home</a> | <a href=/n>News</a></div><div>We use cookies to give you the best experience. Accept</div>"
+    after = "<div><h3>3 comments</h3><div>Anna<p>Lovely piece, thank you!</p></div></div><div>Copyright 2021 Harbour Trust. All rights reserved.</div>"
+    want = " ".join(("The old harbour", *SENTENCES))
+    assert main_texts([article, before + article + after], labeller) == [want, want]
+
+
+def test_late_words_count():
+    one, other = (block_vectors(blocks("<p>" + "tide " * 5000 + last)) for last in ("harbour", "cookies"))
+    assert (one != other).any()
+
+
 def test_whole_pages(spark, labeller):
     want = "Tides & harbours " + " ".join(b.text for b in blocks(ARTICLE))
     assert main_texts([PAGE, "", PAGE], labeller) == [want, "", want]
