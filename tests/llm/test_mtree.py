@@ -25,6 +25,21 @@ def test_tree_finds_the_best(spread):
     assert all([(int(a), int(b)) for a, b in zip(f, s)] == want[int(i)] for i, f, s in zip(ids, found, scores))
 
 
+def test_outsized_components(spark):
+    """Scores stay exact beyond what doubles hold, and stop at the limits of a long."""
+    rng = np.random.default_rng(2)
+    rows = [(i, [int(x) for x in rng.integers(-60, 60, 4)]) for i in range(200)]
+    rows += [(200 + i, [32_000_000_000 + i, 3, -1, int(x)]) for i, x in enumerate(rng.integers(-9, 9, 5))]
+    rows += [(300 + i, [2 ** 28 + i, 2 ** 30 - i, 1, i]) for i in range(9)] + [(400, [2 ** 62, 0, 0, 1]), (401, [-2 ** 62, 5, 0, 0])]
+    table = spark.createDataFrame(rows, "id long, vector array<long>")
+    got = top_inner_products(table, table, 7, TreeConfig(block_rows=50, query_rows=40, page_rows=8)).collect()
+    want = []
+    for i, q in rows:
+        scores = sorted((-min(2 ** 63 - 1, max(1 - 2 ** 63, sum(a * b for a, b in zip(q, v)))), j) for j, v in rows if j != i)
+        want += [(i, rank, j, -score) for rank, (score, j) in enumerate(scores[:7], 1)]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_search_over_blocks_and_odd_rows(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [int(x) for x in rng.integers(-9, 9, 4)]) for i in range(300)]
