@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewise.operators import reports
+from tidewise.operators import regions, reports
 from tidewise.operators import thresholds as thr
 from tidewise.operators.rollup import daily_rollup
 from tidewise.operators.windows import horizon_windows
@@ -53,6 +53,11 @@ def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.exceedance_episodes(inputs.prepare_tide(spark, data_dir).flagged)
 
 
+def regional_flood_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storms that hit several places: episodes of gauges within 500 km that peak within two days."""
+    return regions.regional_flood_events(exceedance_episodes(spark, data_dir), regions.gauge_positions(inputs.tide_readings(spark, data_dir)))
+
+
 def monthly_exceedance_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_exceedance_rates(inputs.prepare_tide(spark, data_dir).flagged)
 
@@ -109,6 +114,22 @@ SELECT station_name, min(date) AS start_date, max(date) AS end_date,
        arg_min(date, (-value_max, date)) AS peak_date
 FROM runs GROUP BY station_name, grp"""
 
+REGIONAL_FLOOD_EVENTS_SQL = "WITH RECURSIVE episodes AS (" + EXCEEDANCE_EPISODES_SQL + """
+), places AS (
+  SELECT station_name, radians(avg(latitude)) AS lat, radians(avg(longitude)) AS lon FROM tide_readings
+  WHERE NOT isnan(latitude) AND NOT isnan(longitude) GROUP BY 1
+), placed AS (
+  SELECT e.*, lat, lon, row_number() OVER (ORDER BY station_name, start_date) AS id FROM episodes e LEFT JOIN places USING (station_name)
+), links AS (
+  SELECT a.id AS a, b.id AS b FROM placed a JOIN placed b ON a.station_name <> b.station_name AND abs(a.peak_date - b.peak_date) <= 2
+  WHERE 2 * 6371 * asin(sqrt(least(1, sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) <= 500
+), reached AS (
+  SELECT id, id AS other FROM placed UNION SELECT r.id, l.b FROM reached r JOIN links l ON r.other = l.a
+), events AS (SELECT id, min(other) AS event FROM reached GROUP BY 1)
+SELECT arg_min(station_name, (start_date, station_name)) AS first_station, min(start_date) AS start_date, max(end_date) AS end_date,
+       count(*) AS episodes, count(DISTINCT station_name) AS stations
+FROM placed JOIN events USING (id) GROUP BY event"""
+
 MONTHLY_EXCEEDANCE_RATES_SQL = S.with_ctes(S.READINGS, S.DAILY, S.ENTRIES, S.RESOLVED) + """
 SELECT station_name, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
        count(*) AS days, count(*) FILTER (WHERE exceeded = 1) AS flagged_days,
