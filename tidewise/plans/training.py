@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewise.operators import analogs
 from tidewise.operators import boosting as gb
 from tidewise.operators import reports
 from tidewise.operators.rollup import DAILY_COLUMNS, daily_rollup
@@ -105,6 +106,12 @@ def scoring_window_availability(spark: SparkSession, data_dir: str) -> DataFrame
     return fc.window_availability(recent_daily, inputs.scoring_index(spark, data_dir))
 
 
+def analog_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forecast of each request that needs no training: what followed the ten most similar past weeks of its gauge."""
+    recent_daily = daily_rollup(inputs.recent_readings(spark, data_dir))
+    return analogs.analog_forecasts(inputs.scoring_index(spark, data_dir), recent_daily, inputs.prepare_tide(spark, data_dir).flagged)
+
+
 def serving_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> fc.Forecaster:
     """The serving tables a bundle carries (vocabulary, gauge statistics, history rows),
     built from the readings feed alone."""
@@ -169,3 +176,27 @@ SELECT i.id, i.station_name, i.hist_start,
 FROM scoring_index i
 LEFT JOIN known k ON i.station_name = k.station_name
 LEFT JOIN framed f ON i.station_name = f.station_name AND i.hist_start = f.date"""
+
+_WEEKS = """
+SELECT station_name, date AS start_date, list(mm) OVER w AS week, count(mm) OVER w AS valued
+FROM (SELECT *, CASE WHEN isfinite(value_max) THEN round(value_max * 1000) END AS mm FROM {days})
+WINDOW w AS (PARTITION BY station_name ORDER BY date ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING)"""
+
+ANALOG_FORECASTS_SQL = S.with_ctes(S.READINGS, S.DAILY, S.ENTRIES, S.RESOLVED, S.WINDOWS, f"""
+recent_days AS (
+  SELECT station_name, CAST(obs_time AS DATE) AS date, max(sea_level) FILTER (WHERE NOT isnan(sea_level)) AS value_max
+  FROM recent_readings WHERE station_name IS NOT NULL GROUP BY 1, 2
+),
+past_weeks AS ({_WEEKS.format(days="daily")}),
+asked_weeks AS ({_WEEKS.format(days="recent_days")}),
+compared AS (
+  SELECT i.id, p.start_date, w.label, sqrt(list_sum(list_transform(list_zip(a.week, p.week), lambda x: (x[1] - x[2]) ** 2))) / 1000 AS distance
+  FROM scoring_index i JOIN asked_weeks a ON i.station_name = a.station_name AND i.hist_start = a.start_date AND a.valued = 7
+  JOIN past_weeks p ON p.station_name = i.station_name AND p.valued = 7
+  JOIN windows w ON w.station_name = p.station_name AND w.start_date = p.start_date
+),
+nearest AS (SELECT * FROM compared QUALIFY row_number() OVER (PARTITION BY id ORDER BY distance, start_date) <= 10)""") + """
+SELECT i.id, any_value(i.station_name) AS station_name, any_value(i.hist_start) AS hist_start, CAST(count(n.id) AS INTEGER) AS analogs,
+       avg(n.label) AS y_prob, arg_min(n.start_date, (n.distance, n.start_date)) FILTER (WHERE n.id IS NOT NULL) AS nearest_start,
+       min(n.distance) AS nearest_distance
+FROM scoring_index i LEFT JOIN nearest n ON i.id = n.id GROUP BY i.id"""
