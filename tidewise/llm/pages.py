@@ -216,7 +216,7 @@ class BlockLabeller:
         p = sigmoid(ahead @ out[:self.hidden] + np.take_along_axis(behind @ out[self.hidden:], turn, 0) + offset)
         return [p[:len(page), k] for k, page in enumerate(pages)]
 
-    def train(self, pages: list[np.ndarray], labels: list[np.ndarray], epochs: int = 9, batch: int = 32, seed: int = 1) -> BlockLabeller:
+    def train(self, pages: list[np.ndarray], labels: list[np.ndarray], epochs: int = 6, batch: int = 32, seed: int = 1) -> BlockLabeller:
         rng, n, step = np.random.default_rng(seed), self.hidden, 0
         first, second = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights]
         for epoch in range(epochs):
@@ -360,7 +360,7 @@ def training_pages(count: int, seed: int = 7) -> list[tuple[list[Block], np.ndar
 
 
 @lru_cache(maxsize=2)
-def trained_labeller(pages: int = 1500) -> BlockLabeller:
+def trained_labeller(pages: int = 6000) -> BlockLabeller:
     made = training_pages(pages)
     return BlockLabeller().train([block_vectors(b) for b, _ in made], [y for _, y in made])
 
