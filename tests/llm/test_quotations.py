@@ -1,6 +1,8 @@
 """Quotation linking over a small made-up thread."""
 
-from tidewise.llm.quotations import link_quotations
+import random
+
+from tidewise.llm.quotations import WHOLE_VOTE, answered_messages, link_quotations, parsed_lines
 
 THREAD = [
     (1, 0, "ann", "Shall we meet?\nTuesday suits me."),
@@ -37,3 +39,38 @@ def test_empty_table_and_long_thread(spark):
     assert link_quotations(spark.createDataFrame([], schema)).collect() == []
     rows = [(1, k, "a", f"> line {k - 1}\nline {k}") for k in range(70)]
     assert [r.depth for r in link_quotations(spark.createDataFrame(rows + rows[:1], schema)).collect()] == [1, *range(1, 71)]
+
+
+def _answered(thread: list[tuple[int, str]]) -> dict[int, int]:
+    """Each message's answered one, found by comparing it with every message before."""
+    parts = {}
+    for at, text in thread:
+        lines = [(len(line) - len(line.lstrip(">")), line.lstrip("> ")) for line in text.split("\n")]
+        parts[at] = {(level, (body,)) for level, body in lines} | {(a[0], (a[1], b[1])) for a, b in zip(lines, lines[1:]) if a[0] == b[0]}
+    found = {}
+    for at in parts:
+        votes = {}
+        for level, passage in parts[at]:
+            said = [k for k in parts if k < at and (0, passage) in parts[k]]
+            if level and said:
+                votes[level, max(said)] = votes.get((level, max(said)), 0) + WHOLE_VOTE // len(said)
+        if votes:
+            found[at] = max(votes, key=lambda k: (-k[0], votes[k], k[1]))[1]
+    return found
+
+
+def test_links_equal_a_search_through_all_earlier_messages(spark):
+    """Made-up threads of few different lines, so that most are said and quoted many times."""
+    rng = random.Random(3)
+    threads = {t: [(at, "\n".join(rng.choice(["", "", "> ", ">> "]) + rng.choice("abcdefgh"[:2 + t]) for _ in range(rng.randrange(1, 7))))
+                   for at in range(60)] for t in range(6)}
+    frame = spark.createDataFrame([(t, at, "a", text) for t, thread in threads.items() for at, text in thread], "conv_id long, turn int, role string, text string")
+    got = {(r.conv_id, r.turn): r.reply_to for r in link_quotations(frame.repartition(5)).collect() if r.reply_to is not None}
+    assert got == {(t, at): to for t, thread in threads.items() for at, to in _answered(thread).items()}
+
+
+def test_a_line_in_every_message_adds_no_pairs(spark):
+    """A greeting that all 20,000 made-up messages say and quote: 200 million pairs if they were compared."""
+    thread = spark.range(20_000).selectExpr("1L AS thread", "id AS at", "concat('> Hello all,\n> line ', id - 7, '\nHello all,\nline ', id) AS text")
+    links = answered_messages(thread.select("thread", "at", parsed_lines(thread.text).alias("lines")))
+    assert links.where("at >= 7 AND reply_to = at - 7").count() == 20_000 - 7
