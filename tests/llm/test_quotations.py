@@ -2,7 +2,7 @@
 
 import random
 
-from tidewise.llm.quotations import WHOLE_VOTE, answered_messages, link_quotations, parsed_lines
+from tidewise.llm.quotations import WHOLE_VOTE, answered_messages, link_quotations, parsed_lines, with_passages
 
 THREAD = [
     (1, 0, "ann", "Shall we meet?\nTuesday suits me."),
@@ -72,5 +72,5 @@ def test_links_equal_a_search_through_all_earlier_messages(spark):
 def test_a_line_in_every_message_adds_no_pairs(spark):
     """A greeting that all 20,000 made-up messages say and quote: 200 million pairs if they were compared."""
     thread = spark.range(20_000).selectExpr("1L AS thread", "id AS at", "concat('> Hello all,\n> line ', id - 7, '\nHello all,\nline ', id) AS text")
-    links = answered_messages(thread.select("thread", "at", parsed_lines(thread.text).alias("lines")))
+    links = answered_messages(with_passages(thread.select("thread", "at", parsed_lines(thread.text).alias("lines"))))
     assert links.where("at >= 7 AND reply_to = at - 7").count() == 20_000 - 7

@@ -36,18 +36,18 @@ def _key(body: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
-def passages(lines: Column) -> Column:
-    """Array of distinct (level, key): the lines that say anything, and pairs of neighbours among them of one level."""
-    said = F.filter(F.transform(lines, lambda line: F.struct(line.level.alias("level"), _key(line.body).alias("key"))),
-                    lambda line: line.key.isNotNull())
-    after = F.slice(said, 2, F.greatest(F.size(said), F.lit(1)))
-    pairs = F.zip_with(said, after, lambda a, b: F.when(a.level == b.level, F.struct(a.level.alias("level"), F.xxhash64(a.key, b.key).alias("key"))))
-    return F.array_distinct(F.concat(said, F.filter(pairs, lambda pair: pair.isNotNull())))
+def with_passages(messages: DataFrame) -> DataFrame:
+    """Adds ``passages`` to parsed ``lines``: distinct (level, key) of those that say anything, and of pairs of neighbours among them of one level."""
+    keyed = messages.withColumn("keys", F.filter(
+        F.transform("lines", lambda line: F.struct(line.level.alias("level"), _key(line.body).alias("key"))), lambda line: line.key.isNotNull()))
+    after = F.slice("keys", 2, F.greatest(F.size("keys"), F.lit(1)))
+    pairs = F.zip_with("keys", after, lambda a, b: F.when(a.level == b.level, F.struct(a.level.alias("level"), F.xxhash64(a.key, b.key).alias("key"))))
+    return keyed.withColumn("passages", F.array_distinct(F.concat("keys", F.filter(pairs, lambda pair: pair.isNotNull())))).drop("keys")
 
 
 def answered_messages(said: DataFrame) -> DataFrame:
-    """``(thread, at, reply_to)`` of the messages in ``(thread, at, lines)`` that quote an earlier one of their thread."""
-    parts = said.where("thread IS NOT NULL AND at IS NOT NULL").select("thread", "at", F.explode(passages(F.col("lines"))).alias("part")).select(
+    """``(thread, at, reply_to)`` of the messages in ``(thread, at, passages)`` that quote an earlier one of their thread."""
+    parts = said.where("thread IS NOT NULL AND at IS NOT NULL").select("thread", "at", F.explode("passages").alias("part")).select(
         F.xxhash64("thread", "part.key").alias("passage"), "at", "part.level", "thread")
     # At one time, quotations come before what is said, as no message answers itself.
     order = ["at", F.desc("level")]
@@ -82,19 +82,22 @@ def link_quotations(messages: DataFrame, thread_col: str = "conv_id", order_col:
     lines = parsed_lines(F.col(text_col))
     said = messages.select(F.col(thread_col).alias("thread"), F.col(order_col).alias("at"), *carry, lines.alias("lines")).withColumn(
         "own", F.expr("filter(lines, l -> l.level = 0)"))
-    said = cut_lineage(said.select("thread", "at", *carry, "lines", F.trim(F.array_join("own.body", "\n")).alias("own_text")), "messages")
+    said = cut_lineage(with_passages(said).select(
+        "thread", "at", *carry, "passages", (F.size("lines") - F.size("own")).alias("quoted_lines"),
+        F.trim(F.array_join("own.body", "\n")).alias("own_text")), "messages")
     nodes = said.select("thread", "at").distinct().where("thread IS NOT NULL AND at IS NOT NULL")
     paths = nodes.join(answered_messages(said), ["thread", "at"], "left").select(
         "thread", "at", "reply_to", F.col("reply_to").alias("top"), F.array("at").alias("path"))
-    # Each round joins a path to the path that ends where it begins, which doubles its length.
+    # Each round joins a path that is not complete to the one that ends where it begins, which doubles its length.
     paths = cut_lineage(paths, "paths")
-    while not paths.where("top IS NOT NULL").isEmpty():
-        above = paths.select("thread", F.col("at").alias("top"), F.col("top").alias("next"), F.col("path").alias("head"))
-        paths = cut_lineage(paths.join(above, ["thread", "top"], "left").select(
-            "thread", "at", "reply_to", F.col("next").alias("top"),
-            F.concat(F.coalesce("head", F.array().cast(paths.schema["path"].dataType)), "path").alias("path")), "paths")
-    out = said.join(paths, ["thread", "at"], "left").select(
+    complete, rest = paths.where("top IS NULL"), paths.where("top IS NOT NULL")
+    while not rest.isEmpty():
+        above = complete.unionByName(rest).select("thread", F.col("at").alias("top"), F.col("top").alias("next"), F.col("path").alias("head"))
+        longer = cut_lineage(rest.join(above, ["thread", "top"]).select(
+            "thread", "at", "reply_to", F.col("next").alias("top"), F.concat("head", "path").alias("path")), "paths")
+        complete, rest = complete.unionByName(longer.where("top IS NULL")), longer.where("top IS NOT NULL")
+    out = said.join(complete, ["thread", "at"], "left").select(
         F.col("thread").alias(thread_col), F.col("at").alias(order_col), *carry, "reply_to",
         F.coalesce("path", F.array("at")).alias("path"), F.coalesce(F.size("path"), F.lit(1)).alias("depth"),
-        F.expr("size(filter(lines, l -> l.level > 0))").alias("quoted_lines"), F.col("own_text").alias("text"))
+        "quoted_lines", F.col("own_text").alias("text"))
     return out.orderBy(thread_col, "path")
