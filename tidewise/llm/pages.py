@@ -123,9 +123,11 @@ def _path(path: tuple[str, ...]) -> np.ndarray:
     return sum((_token(w, PATH) for w in sorted(names - {"html", "body"})), np.zeros(PATH)) / 2
 
 
-@lru_cache(maxsize=1 << 16)
-def _slot(word: str) -> int:
-    return zlib.crc32(word.encode("utf-8", "replace")) % WORDS
+def _slots(text: str) -> np.ndarray:
+    """The slot of each word of ``text``: its crc32 modulo ``WORDS``."""
+    words = WORD.findall(text.lower())
+    coded = "\n".join(words).encode("utf-8", "replace").split(b"\n") if words else []
+    return np.fromiter(map(zlib.crc32, coded), np.int64, len(coded)) % WORDS
 
 
 @lru_cache(maxsize=1 << 14)
@@ -142,9 +144,9 @@ def block_vectors(page: list[Block]) -> np.ndarray:
         plain[b.box] += len(b.text) - b.linked
     most = max(plain.values(), default=0) or 1
     for k, b in enumerate(page):
-        slots = [_slot(w) for w in WORD.findall(b.text.lower())]
+        slots = _slots(b.text)
         x[k, :PATH] = _path(b.path)
-        if slots:
+        if len(slots):
             x[k, PATH:-MEASURES] = np.bincount(slots, minlength=WORDS) * (2 / len(slots) ** 0.5)
         x[k, -MEASURES:] = (np.log1p(len(b.text)) / 5, b.linked / len(b.text), b.text[-1] in ".!?:", len(page[k - 1].text) > 80 if k else 0,
                             k / len(page), len(slots) > 8, plain[b.box] / most, k == 0 or page[k - 1].box != b.box,
