@@ -27,10 +27,13 @@ from pyspark.sql import functions as F
 from tidewise.llm.textbytes import mix, prefix_hash, span_hash, window_runs
 
 ANCHOR = 24
+# Windows that share a key by chance are only compared in vain, so keys are as short as a few billion distinct ones allow.
+KEY_BITS = 40
 SHALLOW = 16
 KEY_BUCKET = 24 << 20
 SORT_BUCKET = 6 << 20
 SEND_BYTES = 8 << 20
+LOAD_BYTES = 1 << 20
 
 
 def _starts_of_groups(*sorted_columns: np.ndarray) -> np.ndarray:
@@ -175,7 +178,7 @@ def _window_runs(data: np.ndarray, offsets: np.ndarray, length: int):
     change = np.r_[True, (low[1:] != low[:-1]) | (text[1:] != text[:-1])]
     first = np.flatnonzero(change & inside)
     ends = np.flatnonzero(inside & np.r_[change[1:] | ~inside[1:], True]) + 1
-    return first, ends - first, text[first], mix(low[first]) >> np.uint64(16)
+    return first, ends - first, text[first], mix(low[first]) >> np.uint64(64 - KEY_BITS)
 
 
 # --- packed exchange ------------------------------------------------------------------------
@@ -188,9 +191,13 @@ _PACKED = "bucket long, sent boolean, who binary, row binary, key binary, place
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The bytes of many spans, one after the other."""
+    """The bytes of many spans, one after the other; the index, 8 bytes for each of them, is made for one load at a time."""
     before = np.cumsum(sizes) - sizes
-    return data[np.arange(sizes.sum()) + np.repeat(starts - before, sizes)]
+    gathered = np.empty(sizes.sum(), data.dtype)
+    for part in np.split(np.arange(len(sizes)), _starts_of_groups(before // LOAD_BYTES)[1:]) if len(sizes) else ():
+        a, b = before[part[0]], before[part[-1]] + sizes[part[-1]]
+        gathered[a:b] = data[np.arange(a, b) + np.repeat(starts[part] - before[part], sizes[part])]
+    return gathered
 
 
 def _squeeze(values: np.ndarray | None) -> bytes:
@@ -202,15 +209,15 @@ def _restore(packed: bytes, dtype) -> np.ndarray:
 
 
 def _rising(values: np.ndarray) -> bytes:
-    """Sorted values below 2**48, as the steps between them; the leading bytes, mostly 0, stand together."""
+    """Sorted keys as the steps between them; the leading bytes, mostly 0, stand together."""
     steps = np.diff(values.astype(np.uint64), prepend=np.uint64(0))
-    return _squeeze(steps.view(np.uint8).reshape(-1, 8)[:, :6].T)
+    return _squeeze(steps.view(np.uint8).reshape(-1, 8)[:, :KEY_BITS // 8].T)
 
 
 def _from_rising(packed: bytes) -> np.ndarray:
-    planes = _restore(packed, np.uint8).reshape(6, -1)
+    planes = _restore(packed, np.uint8).reshape(KEY_BITS // 8, -1)
     steps = np.zeros((planes.shape[1], 8), np.uint8)
-    steps[:, :6] = planes.T
+    steps[:, :KEY_BITS // 8] = planes.T
     return np.cumsum(steps.view(np.uint64)[:, 0], dtype=np.uint64)
 
 
@@ -251,7 +258,7 @@ def _unpack(table: pa.Table, buckets: int) -> dict[str, np.ndarray]:
         columns["place"].append(_restore(packed["place"], np.uint32).astype(np.int64))
         columns["n"].append(_restore(packed["n"], np.uint32).astype(np.int64))
         columns["body"].append(_restore(packed["body"], np.uint8))
-    return {k: np.concatenate(v) for k, v in columns.items()}
+    return {k: np.concatenate(columns.pop(k)) for k in tuple(columns)}
 
 
 def _distinct_texts(ids: np.ndarray, versions: np.ndarray) -> np.ndarray:
@@ -356,7 +363,8 @@ def _shared_keys(docs: DataFrame, length: int, buckets: int, homes: int) -> Data
         key, ids = x["key"][order], x["id"][order]
         first = _starts_of_groups(key)
         size = np.diff(np.r_[first, len(key)])
-        shared = order[np.repeat(ids[first] != ids[first + size - 1], size)]
+        # Known keys came with their texts, apart from the others that hold them: they pass whatever is beside them.
+        shared = order[np.repeat(ids[first] != ids[first + size - 1], size) | ~x["sent"][order]]
         return x["id"][shared], x["version"][shared], x["key"][shared]
 
     return _compared(docs.mapInArrow(pack, _PACKED), compare, homes)
@@ -415,14 +423,31 @@ def _repeats(candidates: DataFrame, length: int, buckets: int, homes: int) -> Da
 
 
 def _earlier_windows(ids, keys, count, body, length):
-    """(segment, offset, count) of the windows whose string also starts in a segment of a smaller id.
+    """(segment, offset, count) of the windows whose string also starts in a segment of a smaller id, by segment.
 
-    Segment k has the key keys[k] and starts count[k] windows; ``body`` holds all segments in turn.
+    Segment k has the key keys[k] and starts count[k] windows; ``body`` holds all segments in turn.  Sorting takes
+    a hundred times the memory of the bytes sorted, so keys are compared in loads of about ``LOAD_BYTES``.
     """
     if not len(ids):
         return (np.zeros(0, np.int64),) * 3
     size = count + length - 1
     begin = np.cumsum(size) - size
+    order = np.argsort(keys, kind="stable")
+    first = _starts_of_groups(keys[order])
+    before = (np.cumsum(size[order]) - size[order])[first]
+    found = []
+    for part in np.split(order, first[_starts_of_groups(before // LOAD_BYTES)][1:]):
+        segment, offset, many = _earlier_in_load(ids[part], keys[part], count[part], _gather(body, begin[part], size[part]), length)
+        found.append((part[segment], offset, many))
+    segment, offset, many = (np.concatenate(x) for x in zip(*found))
+    by = np.argsort(segment, kind="stable")
+    return segment[by], offset[by], many[by]
+
+
+def _earlier_in_load(ids, keys, count, body, length):
+    """The same for segments that are sorted together."""
+    size = count + length - 1
+    begin = np.cumsum(size) - size
     same = span_hash(prefix_hash(body), begin, begin + size)
     order = np.lexsort((ids, same, keys))
     first = _starts_of_groups(keys[order], same[order])
