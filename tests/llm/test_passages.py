@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from tidewise.llm import passages
 from tidewise.llm.passages import BlindTrie, equal_suffixes, multikey_quicksort, remove_repeated_passages
 
 
@@ -75,6 +76,19 @@ def test_removal_matches_brute_force(spark):
     assert sorted((r.doc_id, bytes(r.kept), r.n_removed, len(r.spans)) for r in got) == brute(rows, 50)
 
 
+def test_removal_does_not_depend_on_the_number_of_buckets(spark, monkeypatch):
+    rng = random.Random(12)
+    words = lambda n: " ".join(rng.choices([f"word{k}" for k in range(400)], k=n))
+    shared = [words(15) for _ in range(30)]
+    rows = [(i, " ".join((words(9), rng.choice(shared), words(9), rng.choice(shared)))) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for size in (24 << 20, 2000, 300):
+        monkeypatch.setattr(passages, "KEY_BUCKET", size)
+        monkeypatch.setattr(passages, "SORT_BUCKET", size)
+        got = remove_repeated_passages(docs).collect()
+        assert sorted((r.doc_id, bytes(r.kept), r.n_removed, len(r.spans)) for r in got) == brute(rows, 50)
+
+
 def test_passages_repeated_inside_a_document_in_any_batches(spark):
     rng = random.Random(8)
     words = lambda n: " ".join(rng.choices([f"word{k}" for k in range(400)], k=n))
