@@ -266,6 +266,16 @@ def test_one_busy_day_is_filled_across_ranges(spread):
     assert got == expected
 
 
+def test_filling_shuffles_the_times_of_a_gauge_twice_at_most(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1 + i % 9, i % 24, i % 60), f"g{i % 3}", None if i % 7 else 1.0) for i in range(500)],
+                               "obs_time timestamp_ntz, station_name string, sea_level double")
+    filled = fill_forward_backward(df)
+    filled.collect()
+    plan = filled._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert len(dealt) == 2 and sum("ReusedExchange" in line for line in dealt) == 1
+
+
 def test_reports_combine_rows_before_the_first_shuffle(spark):
     readings = spark.createDataFrame([], "obs_time timestamp_ntz, station_name string, latitude double, "
                                          "longitude double, sea_level double")

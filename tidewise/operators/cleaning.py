@@ -3,9 +3,8 @@
 A busy gauge, or a group of repeated copies, may hold a large share of all
 rows, so filling never sorts one gauge's record, or one copy group, in one
 task.  Copies collapse into one row per gauge and time by partial aggregation;
-times are dealt out in ranges, which split even a single busy day, and filled
-inside them; each range's first and last value is carried across ranges; only
-rows that miss a value are joined back to the filled times.
+times are filled inside each day; each day's first and last value is carried to
+other days; only rows that miss a value are joined to the times that miss one.
 """
 
 from __future__ import annotations
@@ -27,34 +26,36 @@ def fill_forward_backward(df: DataFrame, value: str = "sea_level", out: str = "f
 
     NaN counts as missing; the ``value`` column itself is returned unchanged.
     Rows tied on ``order`` see each other's values, so a missing reading takes a
-    value reported at the same time; among several, the largest.
+    value reported at the same time; among several, the largest.  The first column of ``order`` is a time.
 
     Steps: (1) one row per key and time, so repeated copies collapse map-side
-    before any shuffle, written in ranges of key and time of about equal size;
-    (2) forward fill inside each range; (3) each range's first and last value per
-    key, carried across ranges by a window over that much smaller table; (4) only
-    rows that miss a value are joined to the filled times.
+    before any shuffle, dealt out by key and day; (2) forward fill inside each day;
+    (3) each day's first and last value per key, carried across days by a window over
+    that much smaller table; (4) only rows and times that miss a value are joined.
     """
     order = list(order)
     cols = [c for c in df.columns if c != out]
     d = df.withColumn("_v", nan_to_null(value))
-    times = cut_lineage(d.groupBy(key, *order).agg(F.max("_v").alias("_tv"))
-                        .repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()), "times")
-    in_range = Window.partitionBy(key, "_range").orderBy(*order).rowsBetween(
+    day = F.coalesce(F.to_date(order[0]), F.lit("0001-01-01").cast("date"))  # rows without a time come first
+    # Both readers of ``times`` take all its columns, so that Spark shuffles them once for the two.
+    times = (d.where(F.col(key).isNotNull()).groupBy(key, *order)
+             .agg(F.max("_v").alias("_tv"), F.max(F.col("_v").isNull()).alias("_gap"))
+             .repartition(key, day).withColumn("_day", day))
+    in_day = Window.partitionBy(key, "_day").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     time = F.struct(*order)
     at = F.when(F.col("_tv").isNotNull(), time)
-    ranges = times.groupBy(key, "_range").agg(
-        F.min(time).alias("_from"), F.min_by("_tv", at).alias("_first"), F.max_by("_tv", at).alias("_last"))
+    days = times.groupBy(key, "_day").agg(
+        F.min(time).alias("_from"), F.min_by("_tv", at).alias("_first"), F.max_by("_tv", at).alias("_last"), F.max("_gap").alias("_gaps"))
     across = Window.partitionBy(key).orderBy("_from")
-    ranges = ranges.select(
-        key, "_range",
+    days = days.select(
+        key, "_day", "_gaps",
         F.last("_last", ignorenulls=True).over(
             across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
         F.first("_first", ignorenulls=True).over(
-            across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_lead"))
-    fills = (times.withColumn("_ff", F.last("_tv", ignorenulls=True).over(in_range))
-             .join(ranges, [key, "_range"], "left")
+            across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_lead")).where("_gaps")
+    fills = (times.withColumn("_ff", F.last("_tv", ignorenulls=True).over(in_day)).where("_gap")
+             .join(days, [key, "_day"], "left")
              .select(key, *order, F.coalesce("_ff", "_carry", "_lead").alias("_fill")))
     kept = d.where(F.col("_v").isNotNull()).select(*cols, F.col("_v").alias(out))
     missing = (d.where(F.col("_v").isNull()).join(fills, [key, *order], "left")
