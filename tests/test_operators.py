@@ -2,10 +2,12 @@
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tidewise import schemas
 from tidewise.functions.columns import datenum_to_timestamp, decode_code_points, strip_key
 from tidewise.functions.metrics import grid_values
 from tidewise.operators import boosting as gb
@@ -276,6 +278,23 @@ def test_filling_shuffles_the_times_of_a_gauge_twice_at_most(spark):
     assert len(dealt) == 2 and sum("ReusedExchange" in line for line in dealt) == 1
 
 
+def test_repeated_times_are_counted_exactly(spark):
+    """Made-up copies and corrections, with missing values among them."""
+    rng, nan = random.Random(4), float("nan")
+    rows = [(dt.datetime(2024, 1, 1, rng.randrange(12)), f"g{rng.randrange(6)}", rng.choice([1.0, None]), 2.0, rng.choice([0.0, -0.0, 1.5, nan, None]))
+            for _ in range(150)] + [(dt.datetime(2024, 1, 2), "copies", 1.0, 2.0, nan)] * 5
+    groups = {}
+    for time, name, *values in rows:
+        groups.setdefault((name, time), []).append(tuple("nan" if v != v else v for v in values))
+    expected = {}
+    for at, values in groups.items():
+        levels = {v[2] for v in values} - {"nan", None}
+        if len(values) > 1:
+            expected[at] = (len(values), len(levels), min(levels, default=None), max(levels, default=None), len(values) - len(set(values)))
+    got = reports.duplicate_readings_report(spark.createDataFrame(rows, schemas.READINGS)).collect()
+    assert {(r.station_name, r.obs_time): tuple(r)[2:] for r in got} == expected and len(got) == len(expected)
+
+
 def test_reports_combine_rows_before_the_first_shuffle(spark):
     readings = spark.createDataFrame([], "obs_time timestamp_ntz, station_name string, latitude double, "
                                          "longitude double, sea_level double")

@@ -7,11 +7,14 @@ busy gauge cheap before any shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewise.functions.columns import nan_to_null
 from tidewise.operators.windows import FUTURE_DAYS, HIST_DAYS
+from tidewise.session import cut_lineage
 
 
 def _keyed(readings: DataFrame) -> DataFrame:
@@ -50,17 +53,29 @@ def station_gap_report(readings: DataFrame) -> DataFrame:
 
 
 def duplicate_readings_report(readings: DataFrame) -> DataFrame:
-    """Gauge times reported more than once: exact re-sends versus corrections."""
-    lvl = nan_to_null("sea_level")
-    distinct_rows = (_keyed(readings)
-                     .groupBy("station_name", "obs_time", "latitude", "longitude", "sea_level")
-                     .agg(F.count("*").alias("copies")))
-    return (distinct_rows.groupBy("station_name", "obs_time").agg(
+    """Gauge times reported more than once: exact re-sends versus corrections.
+
+    The range of each column tells how many different rows a time has if they are all alike, or two.
+    Only times with more rows, not all alike, are looked up again to count the different ones.
+    """
+    keys, lvl, rows = ["station_name", "obs_time"], nan_to_null("sea_level"), F.count("*")
+    alike = reduce(lambda a, b: a & b, [F.min(c).eqNullSafe(F.max(c)) & F.count(c).isin(F.lit(0), rows)
+                                        for c in ("latitude", "longitude", "sea_level")])
+    repeated = cut_lineage(_keyed(readings).groupBy(*keys).agg(
+        rows.alias("rows"), F.min(lvl).alias("min_level"), F.max(lvl).alias("max_level"), alike.alias("alike"))
+        .where("rows > 1"), "repeated")
+    levels = F.when(F.col("min_level").isNull(), 0).when(F.col("min_level") == F.col("max_level"), 1).otherwise(2)
+    plain = repeated.where("alike OR rows = 2").select(
+        *keys, "rows", levels.cast("long").alias("distinct_levels"), "min_level", "max_level",
+        F.when(F.col("alike"), F.col("rows") - 1).otherwise(0).cast("long").alias("exact_repeats"))
+    several = repeated.where("NOT alike AND rows > 2").select(F.col("station_name").alias("_name"), F.col("obs_time").alias("_time"))
+    looked_up = _keyed(readings).join(several, (F.col("station_name") == F.col("_name")) & F.col("obs_time").eqNullSafe(F.col("_time")), "left_semi")
+    distinct_rows = looked_up.groupBy(*keys, "latitude", "longitude", "sea_level").agg(F.count("*").alias("copies"))
+    return plain.unionByName(distinct_rows.groupBy(*keys).agg(
         F.sum("copies").cast("long").alias("rows"),
         F.count_distinct(lvl).cast("long").alias("distinct_levels"),
         F.min(lvl).alias("min_level"), F.max(lvl).alias("max_level"),
-        (F.sum("copies") - F.count("*")).cast("long").alias("exact_repeats"))
-        .where(F.col("rows") > 1))
+        (F.sum("copies") - F.count("*")).cast("long").alias("exact_repeats")))
 
 
 def station_relocations(readings: DataFrame) -> DataFrame:
