@@ -27,6 +27,13 @@ def test_spikes(spark):
     assert _spikes(spark, [(0, 6.0), (1, 1.0)]) == []
 
 
+def test_few_spikes_are_joined_without_shuffling_the_readings(spark):
+    rows = [(START + dt.timedelta(hours=h), "A", 1.0, 2.0, 9.0 if h == 5 else 1.0) for h in range(40)]
+    marked = mark_spikes(spark.createDataFrame(rows, schemas.READINGS))
+    assert marked.where("spike").count() == 1
+    assert "Exchange hashpartitioning" not in marked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_archive_round_trip(spark):
     rng = random.Random(3)
     rows = [(START + dt.timedelta(hours=h), f"gauge {g}", float(g), 2.0, rng.random()) for g in range(15) for h in range(6) if rng.random() < 0.8]

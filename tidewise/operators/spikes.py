@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewise.functions.columns import nan_to_null
+from tidewise.session import cut_lineage
 
 SPIKE_METRES = 3.0
 SPIKE_HOURS = 3
 DAY = 24 * 3600 * 1_000_000
 
 
+def _restless_days(valued: DataFrame, home: Column, metres: float) -> DataFrame:
+    """``(station_name, day)``: the days with a level more than ``metres`` from another of the same or the next day on either side.
+
+    Only these can hold spikes.  They are written first, so that Spark knows how few they are when it joins them.
+    """
+    days = valued.groupBy("station_name", home.alias("day")).agg(F.min("sea_level").alias("low"), F.max("sea_level").alias("high"))
+    beside = Window.partitionBy("station_name").orderBy("day").rangeBetween(-1, 1)
+    ranges = days.select("*", F.min("low").over(beside).alias("lowest"), F.max("high").over(beside).alias("highest"))
+    return cut_lineage(ranges.where((F.col("high") - F.col("lowest") > metres) | (F.col("highest") - F.col("low") > metres)).select(
+        "station_name", "day"), "restless")
+
+
 def mark_spikes(readings: DataFrame, metres: float = SPIKE_METRES, hours: int = SPIKE_HOURS) -> DataFrame:
     """Keyed readings with NaN levels as NULL and a boolean ``spike``.
 
@@ -23,23 +36,27 @@ def mark_spikes(readings: DataFrame, metres: float = SPIKE_METRES, hours: int =
     no task sorts the whole record of a busy gauge.
     """
     rows = readings.where(F.col("station_name").isNotNull() & F.col("obs_time").isNotNull()).withColumn("sea_level", nan_to_null("sea_level"))
-    times = rows.where(F.col("sea_level").isNotNull()).groupBy("station_name", "obs_time").agg(
-        F.min("sea_level").alias("low"), F.max("sea_level").alias("high"))
     reach, width = hours * DAY // 24, DAY * max(1, -(-hours // 24))
-    at = F.unix_micros(F.col("obs_time").cast("timestamp"))
-    home = F.floor(at / F.lit(width))
-    around = F.array_distinct(F.array(home, F.floor((at - reach) / F.lit(width)), F.floor((at + reach) / F.lit(width))))
-    dealt = times.select("*", at.alias("at"), home.alias("home"), F.explode(around).alias("day"))
-    order = Window.partitionBy("station_name", "day").orderBy("at")
+    at = lambda time: F.unix_micros(time.cast("timestamp"))
+    here = at(F.col("obs_time"))
+    home = F.floor(here / F.lit(width))
+    valued = rows.where(F.col("sea_level").isNotNull())
+    around = F.array_distinct(F.array(home, F.floor((here - reach) / F.lit(width)), F.floor((here + reach) / F.lit(width))))
+    dealt = valued.select("station_name", "obs_time", "sea_level", F.explode(around).alias("day")).join(
+        _restless_days(valued, home, metres), ["station_name", "day"], "left_semi")
+    dealt = dealt.groupBy("station_name", "day", "obs_time").agg(F.min("sea_level").alias("low"), F.max("sea_level").alias("high"))
+    order = Window.partitionBy("station_name", "day").orderBy("obs_time")
 
     def beside(step: int) -> F.Column:
-        other = F.lag(F.struct("at", "low", "high"), step).over(order)
-        return F.when(F.abs(other["at"] - F.col("at")) <= reach, other)
+        other = F.lag(F.struct("obs_time", "low", "high"), step).over(order)
+        return F.when(F.abs(at(other["obs_time"]) - here) <= reach, other)
 
-    sides = dealt.select("*", beside(1).alias("before"), beside(-1).alias("after")).where("home = day AND before IS NOT NULL AND after IS NOT NULL")
+    sides = dealt.select("*", beside(1).alias("before"), beside(-1).alias("after")).where(
+        (home == F.col("day")) & F.col("before").isNotNull() & F.col("after").isNotNull())
     bounds = sides.select("station_name", "obs_time", "low", "high", F.least("before.low", "after.low").alias("floor"),
                           F.greatest("before.high", "after.high").alias("ceiling"))
-    bounds = bounds.where((F.col("high") - F.col("ceiling") > metres) | (F.col("floor") - F.col("low") > metres)).drop("low", "high")
+    # Written first, so that Spark knows how few they are and need not shuffle all readings to join them.
+    bounds = cut_lineage(bounds.where((F.col("high") - F.col("ceiling") > metres) | (F.col("floor") - F.col("low") > metres)).drop("low", "high"), "bounds")
     spike = (F.col("sea_level") - F.col("ceiling") > metres) | (F.col("floor") - F.col("sea_level") > metres)
     return rows.join(bounds, ["station_name", "obs_time"], "left").select(*rows.columns, F.coalesce(spike, F.lit(False)).alias("spike"))
 

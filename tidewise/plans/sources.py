@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidewise import schemas
 from tidewise.operators import reports, spikes
 from tidewise.plans import inputs
 from tidewise.plans import sql_parts as S
-from tidewise.session import cut_lineage, run_folder, table_path
+from tidewise.session import run_folder, table_path
 from tidewise.sources import archive as arch
 from tidewise.sources import readings as rd
 
@@ -82,9 +86,11 @@ def spike_screening(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Writes the readings without spikes, and the spikes on their own for inspection.
     """
     out_dir = out_dir or run_folder(spark, "spikes")
-    marked = cut_lineage(spikes.mark_spikes(inputs.tide_readings(spark, data_dir)), "marked")
+    marked = spikes.mark_spikes(inputs.tide_readings(spark, data_dir))
     rd.write_table(marked.where("NOT spike").drop("spike"), f"{out_dir}/readings")
     rd.write_table(marked.where("spike").drop("spike"), f"{out_dir}/spikes")
+    marked = reduce(DataFrame.unionByName, [spark.read.schema(schemas.READINGS).parquet(f"{out_dir}/{part}").withColumn("spike", F.lit(part == "spikes"))
+                                            for part in ("readings", "spikes")])
     prepared = inputs.prepare(marked, inputs.official(spark, data_dir))
     return spikes.spike_days(marked, prepared.flagged.select("station_name", "date", "value_max", "thr_used", "exceeded"))
 
