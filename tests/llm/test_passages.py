@@ -124,3 +124,19 @@ def test_long_text_loses_a_passage_between_its_pieces(spark):
     got = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[1].n_removed == 0 and [tuple(s) for s in got[3].spans] == [(0, 300)]
     assert [tuple(s) for s in got[2].spans] == [(len(before), len(before) + 300), (len(rows[1][1]) - 160, len(rows[1][1]))]
+
+
+def test_texts_that_share_an_id_whatever_the_number_of_buckets(spark, monkeypatch):
+    """A later document repeats one text of an id, while it shares a task, and less than a window, with the other."""
+    rng = random.Random(10)
+    words = lambda n: " ".join(rng.choices([f"word{k}" for k in range(900)], k=n))
+    here, there = [], []
+    for k in range(0, 60, 2):
+        passage = words(14)
+        here += [(k, passage[:45] + "-" + words(9)), (k + 1, passage + words(5))]
+        there.append((k, words(5) + passage))
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(here + there, 3), "doc_id long, text string")  # 30 rows in each part
+    for size in (24 << 20, 300):
+        monkeypatch.setattr(passages, "KEY_BUCKET", size)
+        got = remove_repeated_passages(docs).collect()
+        assert sorted((r.doc_id, bytes(r.kept), r.n_removed, len(r.spans)) for r in got) == brute(here + there, 50)

@@ -329,11 +329,12 @@ def _loads(found):
 
 
 def _shared_keys(docs: DataFrame, length: int, buckets: int, homes: int) -> DataFrame:
-    """Per text, the keys of its windows that texts of another id hold too.
+    """Per text, the keys of its windows that another text holds too, be it of the same id.
 
     A key that several documents of one load hold is known to be shared; all these rows pass
     as they are, and only the first is compared with other loads.  Of a key that one document
-    holds, each of its texts is compared.
+    holds, each of its texts is compared.  A first row may meet nothing but another text of its own
+    id, which then needs the key as well: the documents that the first row stands for have other ids.
     """
 
     def keys_of(batch):
@@ -359,12 +360,14 @@ def _shared_keys(docs: DataFrame, length: int, buckets: int, homes: int) -> Data
 
     def compare(table):
         x = _unpack(table, buckets)
-        order = np.lexsort((x["id"], x["key"]))
-        key, ids = x["key"][order], x["id"][order]
+        order = np.lexsort((x["version"], x["id"], x["key"]))
+        key, ids, versions = x["key"][order], x["id"][order], x["version"][order]
         first = _starts_of_groups(key)
         size = np.diff(np.r_[first, len(key)])
+        last = first + size - 1
+        several = (ids[first] != ids[last]) | (versions[first] != versions[last])
         # Known keys came with their texts, apart from the others that hold them: they pass whatever is beside them.
-        shared = order[np.repeat(ids[first] != ids[first + size - 1], size) | ~x["sent"][order]]
+        shared = order[np.repeat(several, size) | ~x["sent"][order]]
         return x["id"][shared], x["version"][shared], x["key"][shared]
 
     return _compared(docs.mapInArrow(pack, _PACKED), compare, homes)
