@@ -24,3 +24,11 @@ def test_nearest_past_windows(spark):
     assert got == {1: (4, 0.5, day(0), 0.0), 2: (4, 0.5, day(0), 0.0), **{n: (0, None, None, None) for n in (3, 4, 5, 6)}}
     one = analog_forecasts(requests.where("id = 1"), table(recent), table(past[5:8]), hist_days=2, future_days=1).first()
     assert (one["analogs"], one["nearest_start"], round(one["nearest_distance"], 9)) == (1, day(5), 0.3)
+
+
+def test_comparisons_are_ranked_without_becoming_rows(spark):
+    """One row per request and one per gauge meet, so no shuffle or sort holds all pairs of weeks."""
+    table = spark.createDataFrame([("a", day(0), 1.0, 0)], DAILY)
+    requests = spark.createDataFrame([(1, "a", day(0))], "id long, station_name string, hist_start date")
+    plan = analog_forecasts(requests, table, table)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sort_array" in plan and "row_number" not in plan

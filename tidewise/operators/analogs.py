@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,10 +21,10 @@ def _weeks(daily: DataFrame, days: int) -> DataFrame:
     return weeks.where(F.size("week") == days)
 
 
-def _distance(one: Column, two: Column) -> Column:
+def _distance(one: Column, two: Column, days: int) -> Column:
     """In metres.  Squares of whole millimetres add up exactly, so equal weeks tie whatever the order."""
-    squares = F.zip_with(one, two, lambda a, b: (a - b) * (a - b))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)) / 1000
+    gaps = [one[k] - two[k] for k in range(days)]
+    return F.sqrt(reduce(add, [gap * gap for gap in gaps])) / 1000
 
 
 def analog_forecasts(requests: DataFrame, recent_daily: DataFrame, flagged: DataFrame, k: int = 10,
@@ -34,18 +37,19 @@ def analog_forecasts(requests: DataFrame, recent_daily: DataFrame, flagged: Data
     window, or of a gauge without comparable past ones, has 0 analogs and nulls.
 
     Equal requests are searched once.  A gauge has at most one window a day on either side, so its comparisons
-    are bounded by the length of its record, however many readings or requests it has.
+    are bounded by the length of its record, however many readings or requests it has.  The past windows of a gauge
+    come as one array, so the comparisons of a request are ranked in place and only its analogs become rows' values.
     """
     asked = requests.select("station_name", F.col("hist_start").alias("start")).distinct().join(_weeks(recent_daily, hist_days), ["station_name", "start"])
     labels = horizon_windows(flagged, hist_days, future_days).select("station_name", F.to_date("hist_start").alias("start"), "label")
     past = _weeks(flagged, hist_days).join(labels, ["station_name", "start"]).select(
-        "station_name", F.col("start").alias("past_start"), F.col("week").alias("past_week"), "label")
-    compared = asked.join(past, "station_name").select(
-        "station_name", F.col("start").alias("hist_start"), "past_start", "label", _distance(F.col("week"), F.col("past_week")).alias("distance"))
-    order = Window.partitionBy("station_name", "hist_start").orderBy("distance", "past_start")
-    nearest = compared.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    found = nearest.groupBy("station_name", "hist_start").agg(
-        F.count("*").cast("int").alias("analogs"), F.avg("label").alias("y_prob"), F.min(F.struct("distance", "past_start")).alias("first"))
+        "station_name", F.struct("start", "week", "label").alias("window")).groupBy("station_name").agg(F.collect_list("window").alias("windows"))
+    compared = F.transform("windows", lambda w: F.struct(
+        _distance(F.col("week"), w["week"], hist_days).alias("distance"), w["start"].alias("past_start"), w["label"].alias("label")))
+    nearest = asked.join(past, "station_name").select(
+        "station_name", F.col("start").alias("hist_start"), F.slice(F.sort_array(compared), 1, k).alias("nearest"))
+    share = F.aggregate("nearest", F.lit(0.0), lambda total, w: total + w["label"]) / F.size("nearest")
+    found = nearest.select("station_name", "hist_start", F.size("nearest").alias("analogs"), share.alias("y_prob"), F.col("nearest")[0].alias("first"))
     return requests.select("id", "station_name", "hist_start").join(found, ["station_name", "hist_start"], "left").select(
         "id", "station_name", "hist_start", F.coalesce("analogs", F.lit(0)).alias("analogs"), "y_prob",
         F.col("first.past_start").alias("nearest_start"), F.col("first.distance").alias("nearest_distance"))
