@@ -93,3 +93,13 @@ def test_window_count_and_split_laws(spark, sizes):
 def test_label_reports_write_no_vectors(spark, root):
     found = examples.example_set(spark, f"{root}/sf0.001").windows.columns
     assert "label" in found and "features" not in found
+
+
+def test_written_examples_do_not_grow_with_the_number_of_gauges(spark, root, tmp_path):
+    path = str(tmp_path / "examples")
+    built = examples.build_training_examples(spark, f"{root}/sf0.001", path)
+    table = spark.read.parquet(path)
+    assert table.selectExpr("max(size(inputs))").first()[0] == 7 * 20 + 4 and "features" not in table.columns
+    assert built.columns == examples.EXAMPLE_COLUMNS
+    slots = table.first()["slots"]
+    assert slots > 1 and {r[0] for r in built.selectExpr("size(features)").collect()} == {7 * 20 + 4 + slots}
