@@ -1,6 +1,7 @@
 """Hand-worked cases for the operators, on small rows built here."""
 
 import datetime as dt
+import itertools
 import math
 import random
 
@@ -16,7 +17,7 @@ from tidewise.operators import features as feat
 from tidewise.operators import reports
 from tidewise.operators import thresholds as thr
 from tidewise.operators import windows as win
-from tidewise.operators.cleaning import fill_forward_backward, fill_global_median
+from tidewise.operators.cleaning import _merge_copies, fill_forward_backward, fill_global_median
 from tidewise.operators.rollup import daily_rollup
 from tidewise.operators.stats import exact_median_value, exact_quantile_value
 
@@ -278,6 +279,28 @@ def test_filling_shuffles_the_times_of_a_gauge_twice_at_most(spark):
     assert len(dealt) == 2 and sum("ReusedExchange" in line for line in dealt) == 1
 
 
+def test_filling_deals_out_unshuffled_times(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1 + i % 9, i % 24), f"g{i % 3}", None if i % 7 else 1.0) for i in range(500)],
+                               "obs_time timestamp_ntz, station_name string, sea_level double")
+    filled = fill_forward_backward(df)
+    filled.collect()
+    plan = filled._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    at = next(i for i, line in enumerate(plan) if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line)
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    below = list(itertools.takewhile(lambda i: depth[i] > depth[at], range(at + 1, len(plan))))
+    assert below and not any("Exchange" in plan[i] for i in below)
+
+
+def test_copies_are_merged_before_any_shuffle(spark):
+    """Made-up copies of one reading, some of them without a level."""
+    time = dt.datetime(2024, 1, 1)
+    rows = [(time, "copies", None if i % 3 else float(i % 5), i % 3 > 0) for i in range(600)] + [(None, "other", None, True)] * 2
+    df = spark.createDataFrame(rows, "obs_time timestamp_ntz, station_name string, level double, gap boolean").coalesce(1)
+    merged = _merge_copies(df, ["station_name", "obs_time"])
+    assert sorted(merged.collect(), key=lambda r: r.station_name) == [(time, "copies", 4.0, True), (None, "other", None, True)]
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_times_are_counted_exactly(spark):
     """Made-up copies and corrections, with missing values among them."""
     rng, nan = random.Random(4), float("nan")

@@ -2,15 +2,16 @@
 
 A busy gauge, or a group of repeated copies, may hold a large share of all
 rows, so filling never sorts one gauge's record, or one copy group, in one
-task.  Copies collapse into one row per gauge and time by partial aggregation;
-times are filled inside each day; each day's first and last value is carried to
+task.  Copies collapse into one row per gauge and time, batch by batch before the
+shuffle and fully after it; times are filled inside each day; each day's first and last value is carried to
 other days; only rows that miss a value are joined to the times that miss one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,22 @@ from tidewise.operators.stats import exact_median_value
 from tidewise.session import cut_lineage
 
 
+def _merge_copies(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``rows`` with those of one batch that are equal in ``by`` merged into one, holding the maximum of each other column.
+
+    This needs no shuffle, so rows of different batches stay apart.
+    """
+    names, by = rows.columns, list(by)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.Table.from_batches([batch]).group_by(by, use_threads=False).aggregate(
+                [(c, "max") for c in names if c not in by])
+            yield from merged.select([c if c in by else f"{c}_max" for c in names]).rename_columns(names).to_batches()
+
+    return rows.mapInArrow(merge, rows.schema)
+
+
 def fill_forward_backward(df: DataFrame, value: str = "sea_level", out: str = "filled_level",
                           key: str = "station_name", order: Sequence[str] = ("obs_time",)) -> DataFrame:
     """Fill ``value`` per ``key`` in ``order``: last present value at or before the row,
@@ -28,8 +45,8 @@ def fill_forward_backward(df: DataFrame, value: str = "sea_level", out: str = "f
     Rows tied on ``order`` see each other's values, so a missing reading takes a
     value reported at the same time; among several, the largest.  The first column of ``order`` is a time.
 
-    Steps: (1) one row per key and time, so repeated copies collapse map-side
-    before any shuffle, dealt out by key and day; (2) forward fill inside each day;
+    Steps: (1) one row per key and time, dealt out by key and day in a single shuffle,
+    before which the copies in each batch are merged; (2) forward fill inside each day;
     (3) each day's first and last value per key, carried across days by a window over
     that much smaller table; (4) only rows and times that miss a value are joined.
     """
@@ -38,9 +55,9 @@ def fill_forward_backward(df: DataFrame, value: str = "sea_level", out: str = "f
     d = df.withColumn("_v", nan_to_null(value))
     day = F.coalesce(F.to_date(order[0]), F.lit("0001-01-01").cast("date"))  # rows without a time come first
     # Both readers of ``times`` take all its columns, so that Spark shuffles them once for the two.
-    times = (d.where(F.col(key).isNotNull()).groupBy(key, *order)
-             .agg(F.max("_v").alias("_tv"), F.max(F.col("_v").isNull()).alias("_gap"))
-             .repartition(key, day).withColumn("_day", day))
+    seen = d.where(F.col(key).isNotNull()).select(key, *order, F.col("_v").alias("_tv"), F.col("_v").isNull().alias("_gap"))
+    times = (_merge_copies(seen, [key, *order]).withColumn("_day", day).repartition(key, "_day")
+             .groupBy(key, "_day", *order).agg(F.max("_tv").alias("_tv"), F.max("_gap").alias("_gap")))
     in_day = Window.partitionBy(key, "_day").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     time = F.struct(*order)
