@@ -301,6 +301,20 @@ def test_copies_are_merged_before_any_shuffle(spark):
     assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_gauge_day_is_shuffled_as_one_row(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1 + i % 3, i % 24), f"g{i % 2}", None if i % 7 else 1.0) for i in range(2000)],
+                               "obs_time timestamp_ntz, station_name string, sea_level double").coalesce(1)
+    filled = fill_forward_backward(df)
+    plan = filled._jdf.queryExecution().executedPlan().toString().splitlines()
+    steps = [next(i for i, line in enumerate(plan) if step in line) for step in ("Generate inline", "REPARTITION_BY_COL", "MapInArrow")]
+    assert steps == sorted(steps)
+    days = df.select("station_name", F.to_date("obs_time").alias("day"), "obs_time", "sea_level")
+    packed = _merge_copies(days, ["station_name", "day", "obs_time"], into=["station_name", "day"]).collect()
+    assert len(packed) == len({(r.station_name, r.day) for r in packed}) == 6
+    got = sorted((r.station_name, *pair) for r in packed for pair in zip(r.obs_time, r.sea_level, strict=True))
+    assert got == sorted(map(tuple, df.groupBy("station_name", "obs_time").agg(F.max("sea_level")).collect()))
+
+
 def test_repeated_times_are_counted_exactly(spark):
     """Made-up copies and corrections, with missing values among them."""
     rng, nan = random.Random(4), float("nan")
